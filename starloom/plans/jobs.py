@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from starloom.model import job_postings_model
 from starloom.operators import checks, completeness, dedup, profile, temporal
-from starloom.operators.facts import build_fact, fact_columns, load_window, lookup_date_key, lookup_keys
+from starloom.operators import facts
+from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
 from starloom.plans import audit
-from starloom.plans.star import Star, loaded_star, recall, remember, warehouse_row_counts
+from starloom.plans.star import Star, loaded_star, recall, remember, star_row_counts
 from starloom.session import new_work_dir
 from starloom.sources.tables import POSTING_ATTRIBUTES, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
@@ -171,10 +172,10 @@ def link_pair_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- lookups and the fact
 
 
-def load_window_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw postings inside the calendar year, the whole last day included."""
     f = MODEL.fact
-    return load_window(postings(spark, source_dir), f.timestamp, f.window_start, f.window_end)
+    return facts.load_window(postings(spark, source_dir), f.timestamp, f.window_start, f.window_end)
 
 
 def location_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +225,7 @@ def skills_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, validate and publish the nine-table star; one row count per table."""
-    return warehouse_row_counts(loaded_star(spark, source_dir))
+    return star_row_counts(loaded_star(spark, source_dir))
 
 
 def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +236,7 @@ def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks of the loaded star
 
 
-def warehouse_row_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of every warehouse table as loaded."""
     star = loaded_star(spark, source_dir)
     return checks.row_counts(star.tables, MODEL.table_order)

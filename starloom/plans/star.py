@@ -107,7 +107,7 @@ def open_warehouse(spark: SparkSession, root: str, model: StarModel | None = Non
     return Star(model, root, paths, read_tables(spark, paths))
 
 
-def warehouse_row_counts(star: Star) -> DataFrame:
+def star_row_counts(star: Star) -> DataFrame:
     """``table_name, row_count`` for the nine tables, in load order."""
     return row_counts(star.tables, star.model.table_order).select("table_name", "row_count")
 
