@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import job_postings_model
-from starloom.operators import checks, completeness, dedup, profile, temporal
+from starloom.operators import bridge_analysis, checks, completeness, dedup, profile, temporal
 from starloom.operators import facts
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
@@ -447,3 +447,50 @@ def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def anomaly_directions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Anomalous days counted by direction."""
     return temporal.anomaly_directions(volume_anomalies(spark, source_dir))
+
+
+# ---------------------------------------------------------------- what the repaired star answers
+
+
+def original_postings(star: Star) -> DataFrame:
+    """Repaired facts flagged as the first posting of their identity."""
+    return star.fact.where(F.col(audit.ORIGINAL_FLAG))
+
+
+def skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original postings asking for each skill, largest first."""
+    star = repaired_star(spark, source_dir)
+    return bridge_analysis.member_demand(star.bridge, original_postings(star), star["skills_dim"], "job_key",
+                                         "skill_key", ["skill_name", "skill_type"])
+
+
+def skill_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median yearly pay of the original postings requiring each skill."""
+    star = repaired_star(spark, source_dir)
+    return bridge_analysis.member_median(star.bridge, original_postings(star), star["skills_dim"], "job_key",
+                                         "skill_key", "salary_year_avg", ["skill_name"], "paid_postings",
+                                         "median_salary_year")
+
+
+def skill_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original postings asking for both skills of each pair."""
+    star = repaired_star(spark, source_dir)
+    return bridge_analysis.member_pairs(star.bridge, original_postings(star), "job_key", "skill_key")
+
+
+def remote_share_by_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of original postings mentioning work from home, per short title."""
+    star = repaired_star(spark, source_dir)
+    dims = [(star["job_title_dim"].select("job_title_key", "job_title_short"), "job_title_key"),
+            (star["job_profile_dim"].select("job_profile_key", "work_from_home_flag"), "job_profile_key")]
+    return bridge_analysis.share_by(original_postings(star), dims, "job_title_short", F.col("work_from_home_flag"),
+                                    "postings", "remote_postings", "pct_remote")
+
+
+def repost_rate_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repaired postings and reposts per company, most reposts first."""
+    star = repaired_star(spark, source_dir)
+    counts = star.fact.groupBy("company_key").agg(
+        F.count(F.lit(1)).alias("postings"), F.count_if(~F.col(audit.ORIGINAL_FLAG)).alias("reposts"))
+    return counts.join(star["company_dim"].select("company_key", "company_name"), "company_key", "left").select(
+        "company_key", "company_name", "postings", "reposts").orderBy(F.desc("reposts"), "company_key")
