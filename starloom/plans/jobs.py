@@ -17,7 +17,8 @@ from starloom.operators import bridge_analysis, checks, completeness, dedup, pro
 from starloom.operators import facts
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
-from starloom.plans import audit
+from starloom.operators import matching
+from starloom.plans import audit, company_feed
 from starloom.plans.star import Star, loaded_star, recall, remember, star_row_counts
 from starloom.session import new_work_dir
 from starloom.sources.tables import POSTING_ATTRIBUTES, read_source, read_sources
@@ -494,3 +495,30 @@ def repost_rate_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("postings"), F.count_if(~F.col(audit.ORIGINAL_FLAG)).alias("reposts"))
     return counts.join(star["company_dim"].select("company_key", "company_name"), "company_key", "left").select(
         "company_key", "company_name", "postings", "reposts").orderBy(F.desc("reposts"), "company_key")
+
+
+# ---------------------------------------------------------------- the company change feed
+
+
+def company_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company list after merging the whole change feed: latest change wins."""
+    root = new_work_dir(spark, "companies")
+    merged = company_feed.upsert_companies(spark, read_source(spark, source_dir, "companies"),
+                                           read_source(spark, source_dir, "company_updates"), root)
+    return merged.select("company_id", *company_feed.COMPANY_COLUMNS, "updated_at")
+
+
+def company_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the company attributes with validity ranges."""
+    root = new_work_dir(spark, "company-history")
+    history = company_feed.company_history(spark, read_source(spark, source_dir, "companies"),
+                                           read_source(spark, source_dir, "company_updates"), root)
+    return history.select("company_key", "version", *company_feed.HISTORY_ATTRIBUTES, "valid_from", "valid_to",
+                          "is_current")
+
+
+def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies that are one firm under several ids, matched on names or web sites transitively."""
+    companies = read_source(spark, source_dir, "companies")
+    values = {"name": matching.normalized_name("name"), "link": F.col("link")}
+    return matching.clusters(companies, "company_id", values)
