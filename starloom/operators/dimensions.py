@@ -43,7 +43,8 @@ def conform_dimension(source: DataFrame, spec: ConformedDimension, text_default:
     )
 
 
-def derive_dimension(source: DataFrame, spec: DerivedDimension, text_default: str = UNKNOWN) -> DataFrame:
+def derive_dimension(source: DataFrame, spec: DerivedDimension, text_default: str = UNKNOWN,
+                     existing: DataFrame | None = None, start: int = 1) -> DataFrame:
     """Distinct defaulted attribute tuples with dense keys in attribute order.
 
     Defaults are applied before the distinct, so NULL and a literal
@@ -51,9 +52,14 @@ def derive_dimension(source: DataFrame, spec: DerivedDimension, text_default: st
     aggregation, so a value held by a third of the rows costs no more than
     any other.  Flag attributes with a label gain their text column (a junk
     dimension: observed combinations only).
+
+    For an increment, ``existing`` holds the members already published: only
+    new members are returned, with keys from ``start``.
     """
     members = source.select(*[defaulted(a, text_default) for a in spec.attributes]).distinct()
-    keyed = assign_dense_keys(members, spec.key, spec.natural_key)
+    if existing is not None:
+        members = members.join(existing.select(*spec.natural_key), spec.natural_key, "left_anti")
+    keyed = assign_dense_keys(members, spec.key, spec.natural_key, start=start)
     labelled = [flag_label(a) for a in spec.attributes if a.label]
     if labelled:
         keyed = keyed.select("*", *labelled)

@@ -114,22 +114,31 @@ def fact_columns(model: StarModel) -> list[str]:
 
 
 def build_fact(postings: DataFrame, model: StarModel, dims: dict[str, DataFrame], end_mode: str = "day",
-               null_dates: str = "drop") -> DataFrame:
+               null_dates: str = "drop", loaded: DataFrame | None = None, start: int = 1) -> DataFrame:
     """The fact: one row per distinct loaded posting, keys in ``(date_key, job_id)`` order.
 
     Identical rows (a replayed posting) collapse into one; postings that differ
     only in their id stay separate.  The distinct reuses the range partitioning
     of the key assignment, so the fact is shuffled once for both.
+
+    For an increment, ``loaded`` is the fact already published: postings whose
+    id it holds are skipped, and new keys run from ``start``.
     """
     f = model.fact
     rows = fact_rows(postings, model, dims, end_mode, null_dates)
+    if loaded is not None:
+        rows = rows.join(loaded.select(f.business_key), f.business_key, "left_anti")
     rest = [c for c in rows.columns if c not in (f.date_key, f.business_key)]
     order = [f.date_key, f.business_key] + rest
-    return assign_dense_keys(rows, f.key, order, partition_by=[f.date_key, f.business_key], distinct=True)
+    return assign_dense_keys(rows, f.key, order, start=start, partition_by=[f.date_key, f.business_key],
+                             distinct=True)
+
 
+def build_bridge(links: DataFrame, fact: DataFrame, model: StarModel, start: int = 1) -> DataFrame:
+    """Swap the source posting id for the fact key, drop links to unloaded postings, dedup, add keys.
 
-def build_bridge(links: DataFrame, fact: DataFrame, model: StarModel) -> DataFrame:
-    """Swap the source posting id for the fact key, drop links to unloaded postings, dedup, add keys."""
+    Keys run from ``start`` in ``(fact key, member key)`` order.
+    """
     b = model.bridge
     f = model.fact
     pairs = links.select(
@@ -137,4 +146,4 @@ def build_bridge(links: DataFrame, fact: DataFrame, model: StarModel) -> DataFra
     ).join(fact.select(f.business_key, f.key), f.business_key, "inner").select(
         F.col(f.key).alias(b.fact_key), b.member_key
     )
-    return assign_dense_keys(pairs, b.key, [b.fact_key, b.member_key], distinct=True)
+    return assign_dense_keys(pairs, b.key, [b.fact_key, b.member_key], start=start, distinct=True)

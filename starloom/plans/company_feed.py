@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import changes
-from starloom.sources.warehouse import publish, published_tables
+from starloom.sources.warehouse import publish, published_tables, read_table
 
 COMPANY_COLUMNS = ["name", "link", "link_google", "thumbnail"]
 HISTORY_ATTRIBUTES = {
@@ -32,19 +32,27 @@ def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     except Exception:
         return None
     path = paths.get(table)
-    return spark.read.parquet(*path) if isinstance(path, list) else spark.read.parquet(path) if path else None
+    return read_table(spark, path) if path else None
 
 
-def _write_version(spark: SparkSession, root: str, table: str, df: DataFrame, version_id: str | None = None) -> DataFrame:
-    version_id = version_id or uuid.uuid4().hex
+def _write_version(spark: SparkSession, root: str, table: str, df: DataFrame,
+                   marks: dict[str, str] | None = None) -> DataFrame:
+    version_id = uuid.uuid4().hex
     path = f"{root.rstrip('/')}/{table}/{version_id}"
     df.write.parquet(path)
-    publish(spark, root, {table: path}, version_id)
+    tables = {table: path}
+    tables.update({name: f"{path}/{value}" for name, value in (marks or {}).items()})
+    publish(spark, root, tables, version_id)
     return spark.read.parquet(path)
 
 
+def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The published company state (tombstones included)."""
+    return _current(spark, root, STATE)
+
+
 def upsert_companies(spark: SparkSession, companies: DataFrame, updates: DataFrame, root: str,
-                     version_id: str | None = None) -> DataFrame:
+                     marks: dict[str, str] | None = None) -> DataFrame:
     """Merge ``updates`` into the company list kept under ``root``; return the companies present.
 
     The first merge starts from ``companies``.  The stored state keeps removed
@@ -54,7 +62,7 @@ def upsert_companies(spark: SparkSession, companies: DataFrame, updates: DataFra
     if state is None:
         state = changes.start_state(companies, "company_id", COMPANY_COLUMNS)
     merged = changes.merge_latest(state, updates, "company_id", COMPANY_COLUMNS)
-    stored = _write_version(spark, root, STATE, merged, version_id)
+    stored = _write_version(spark, root, STATE, merged, marks)
     return changes.present(stored)
 
 

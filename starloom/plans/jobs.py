@@ -9,6 +9,8 @@ the shared folder (``spark.checkpoint.dir``) and reuse it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,13 @@ from starloom.operators import facts
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
 from starloom.operators import matching
-from starloom.plans import audit, company_feed
-from starloom.plans.star import Star, loaded_star, recall, remember, star_row_counts
+from starloom.plans import audit, company_feed, incremental
+from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
 from starloom.session import new_work_dir
-from starloom.sources.tables import POSTING_ATTRIBUTES, read_source, read_sources
+from starloom.sources.tables import POSTING_ATTRIBUTES, SOURCE_SCHEMAS, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
+from starloom.streaming import company_upsert as stream_companies
+from starloom.streaming import daily_volume, fact_load, feeds
 
 MODEL = job_postings_model()
 SALARY_MEASURES = {"year_salary": "salary_year_avg", "hour_salary": "salary_hour_avg"}
@@ -522,3 +526,54 @@ def company_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     companies = read_source(spark, source_dir, "companies")
     values = {"name": matching.normalized_name("name"), "link": F.col("link")}
     return matching.clusters(companies, "company_id", values)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+# Arrival time splitting the first load from the increment in the incremental job.
+INCREMENT_CUTOFF = dt.datetime(2023, 10, 1)
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A first load of the postings that arrived before the cutoff, then one increment of the rest."""
+    root = new_work_dir(spark, "incremental")
+    sources = read_sources(spark, source_dir)
+    initial = incremental.incremental_load(spark, sources, root, INCREMENT_CUTOFF)
+    first_keys = incremental.initial_fact(initial)
+    return initial.fact.join(first_keys, "job_key", "left").select(
+        "job_id", "job_key", "date_key",
+        F.when(F.col("__initial"), F.lit("initial")).otherwise(F.lit("increment")).alias("loaded_in"))
+
+
+# ---------------------------------------------------------------- streaming loads
+
+
+def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact loaded batch by batch from the posting feed, exactly once per posting."""
+    root = new_work_dir(spark, "stream-fact")
+    feed = feeds.read_feed(spark, feeds.feed_location(source_dir, "job_postings"), SOURCE_SCHEMAS["job_postings"])
+    query = fact_load.start_fact_stream(spark, feed, read_sources(spark, source_dir), root,
+                                        new_work_dir(spark, "stream-fact-checkpoint"))
+    query.awaitTermination()
+    return open_warehouse(spark, root).fact.select(*fact_columns(MODEL))
+
+
+def streaming_company_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company list kept current batch by batch from the change feed."""
+    root = new_work_dir(spark, "stream-companies")
+    feed = feeds.read_feed(spark, feeds.feed_location(source_dir, "company_updates"),
+                           SOURCE_SCHEMAS["company_updates"])
+    query = stream_companies.start_company_stream(spark, feed, read_source(spark, source_dir, "companies"), root,
+                                                  new_work_dir(spark, "stream-companies-checkpoint"))
+    query.awaitTermination()
+    return stream_companies.current_companies(spark, root).select(
+        "company_id", *company_feed.COMPANY_COLUMNS, "updated_at")
+
+
+def streaming_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings per posting day from the feed, rows more than seven days late counted apart."""
+    root = new_work_dir(spark, "stream-daily")
+    feed = feeds.read_feed(spark, feeds.feed_location(source_dir, "job_postings"), SOURCE_SCHEMAS["job_postings"])
+    query = daily_volume.start_daily_volume_stream(spark, feed, root, new_work_dir(spark, "stream-daily-checkpoint"))
+    query.awaitTermination()
+    return daily_volume.current_counts(spark, root).select("posted_date", "postings", "late_postings")

@@ -103,7 +103,7 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: st
 def open_warehouse(spark: SparkSession, root: str, model: StarModel | None = None) -> Star:
     """The currently published star under ``root``."""
     model = model or job_postings_model()
-    paths = published_tables(spark, root)
+    paths = {name: p for name, p in published_tables(spark, root).items() if not name.startswith("_")}
     return Star(model, root, paths, read_tables(spark, paths))
 
 

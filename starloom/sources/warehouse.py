@@ -72,11 +72,19 @@ def load_table(df: DataFrame, path: str, schema: T.StructType | None = None, mod
     return df.sparkSession.read.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, str], build_id: str | None = None) -> str:
-    """Make ``tables`` (name -> folder) the current warehouse under ``root`` in one step."""
+def _as_list(paths: str | list[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, str | list[str]], build_id: str | None = None) -> str:
+    """Make ``tables`` (name -> folder or folders) the current warehouse under ``root`` in one step.
+
+    A table may consist of several folders, e.g. an initial load and the
+    increments appended after it; readers read them together.
+    """
     build_id = build_id or uuid.uuid4().hex
     stamp = time.time_ns()
-    rows = [(name, path, build_id, stamp) for name, path in tables.items()]
+    rows = [(name, path, build_id, stamp) for name, paths in tables.items() for path in _as_list(paths)]
     manifest = spark.createDataFrame(
         rows, "table_name string, path string, build_id string, published_at long"
     )
@@ -84,8 +92,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, str], build_id: st
     return build_id
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Name -> folder of the newest published build under ``root``."""
+def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Name -> folders of the newest published build under ``root``."""
     manifests = spark.read.schema(
         "table_name string, path string, build_id string, published_at long"
     ).json(f"{root.rstrip('/')}/{MANIFESTS}/*")
@@ -93,11 +101,18 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
     rows = manifests.join(latest, manifests.build_id == latest.b).select("table_name", "path").collect()
     if not rows:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return {r.table_name: r.path for r in rows}
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.table_name, []).append(r.path)
+    return {name: sorted(paths) for name, paths in out.items()}
+
+
+def read_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.parquet(*_as_list(paths))
 
 
-def read_tables(spark: SparkSession, tables: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(path) for name, path in tables.items()}
+def read_tables(spark: SparkSession, tables: dict[str, str | list[str]]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, paths) for name, paths in tables.items()}
 
 
 def create_warehouse(spark: SparkSession, model: StarModel, location: str, database: str = "warehouse") -> DataFrame:
