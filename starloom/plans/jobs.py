@@ -23,6 +23,7 @@ from starloom.operators import matching
 from starloom.plans import audit, company_feed, incremental
 from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
 from starloom.session import new_work_dir
+from starloom.sources import layout
 from starloom.sources.tables import POSTING_ATTRIBUTES, SOURCE_SCHEMAS, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
 from starloom.streaming import company_upsert as stream_companies
@@ -577,3 +578,18 @@ def streaming_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     query = daily_volume.start_daily_volume_stream(spark, feed, root, new_work_dir(spark, "stream-daily-checkpoint"))
     query.awaitTermination()
     return daily_volume.current_counts(spark, root).select("posted_date", "postings", "late_postings")
+
+
+# ---------------------------------------------------------------- file layout
+
+
+def clustered_fact_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact split by posting month and sorted by company; per-month counts read back."""
+    path = new_work_dir(spark, "clustered-fact")
+    fact = loaded_star(spark, source_dir).fact
+    layout.write_clustered(fact, path, "posted_month", layout.month_of_date_key("date_key"), ["company_key"],
+                           tie_breaker="job_key")
+    written = spark.read.parquet(path)
+    return written.groupBy("posted_month").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.min("job_key").alias("min_job_key"),
+        F.max("job_key").alias("max_job_key"))
