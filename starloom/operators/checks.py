@@ -69,12 +69,13 @@ def bridge_integrity(bridge: DataFrame, fact: DataFrame, members: DataFrame, mod
     })
 
 
-def contract_violations(tables: dict[str, DataFrame], model: StarModel) -> DataFrame:
+def contract_violations(tables: dict[str, DataFrame], model: StarModel, only: set[str] | None = None) -> DataFrame:
     """Every broken rule: ``rule, table_name, column_name, violations`` with violations > 0.
 
     Rules: NOT NULL on every column except the declared nullable measures;
     maximum text lengths; unique primary keys (counting rows that share a
-    repeated key); a parent member for every foreign key.
+    repeated key); a parent member for every foreign key.  With ``only``, the
+    rules of those tables alone are checked (e.g. after replacing two tables).
     """
     nullable = model.nullable_columns
     lengths: dict[str, list[tuple[str, int]]] = {}
@@ -82,6 +83,8 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel) -> DataF
         lengths.setdefault(t, []).append((c, n))
     frames = []
     for table in model.table_order:
+        if only is not None and table not in only:
+            continue
         df = tables[table]
         allowed = nullable.get(table, set())
         checks = []
@@ -100,6 +103,8 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel) -> DataF
             F.lit("primary_key").alias("rule"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
             F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")))
     for child, fks in ((model.fact.table, model.fact_foreign_keys), (model.bridge.table, model.bridge_foreign_keys)):
+        if only is not None and child not in only:
+            continue
         for fk in fks:
             frames.append(orphan_count(tables[child], fk.column, tables[fk.parent_table], fk.parent_key).select(
                 F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
@@ -113,9 +118,9 @@ class ContractViolation(RuntimeError):
     """Raised when a build breaks its declared constraints; nothing is published."""
 
 
-def enforce_contract(tables: dict[str, DataFrame], model: StarModel) -> None:
+def enforce_contract(tables: dict[str, DataFrame], model: StarModel, only: set[str] | None = None) -> None:
     """Raise :class:`ContractViolation` listing every broken rule, if any."""
-    broken = contract_violations(tables, model).limit(50).collect()
+    broken = contract_violations(tables, model, only).limit(50).collect()
     if broken:
         details = "; ".join(f"{r.rule} {r.table_name}.{r.column_name}: {r.violations}" for r in broken)
         raise ContractViolation(f"the warehouse breaks its contract: {details}")

@@ -6,8 +6,10 @@ A global ``row_number()`` runs in a single task, and
 ``row_number() OVER (ORDER BY order_by)`` while every step stays parallel:
 
 1. range-partition on the sort key and sort each partition;
-2. checkpoint, so the sampled range boundaries and the row order are fixed
-   even if an executor is lost and a stage is recomputed;
+2. write the sorted rows, each with its partition number and its position in
+   the partition, to a table in the shared folder.  The positions are fixed
+   once written, so a lost executor or a recomputed stage cannot renumber
+   anything, and later steps read a short lineage;
 3. count the rows of every partition (one row per partition) and turn the
    counts into running offsets;
 4. key = offset of the partition + position inside it + ``start``.
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import new_work_dir
+
 _PID = "__part"
 _POS = "__pos"
 _OFF = "__off"
@@ -46,17 +50,20 @@ def assign_dense_keys(
     ``distinct=True`` duplicate rows are removed inside the same range
     partitions, without another shuffle.  NULLs sort first.
     """
+    spark = df.sparkSession
     order = _cols(order_by)
     ranged = df.repartitionByRange(*_cols(partition_by or order_by))
     if distinct:
         ranged = ranged.distinct()
     ranged = ranged.sortWithinPartitions(*order)
-    fixed = ranged.checkpoint(eager=True)
-
-    positioned = fixed.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
-    )
-    counts = positioned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    pid = F.spark_partition_id()
+    positioned = ranged.select(
+        "*", pid.alias(_PID), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS))
+    path = new_work_dir(spark, "ordered")
+    positioned.write.parquet(path)
+    fixed = spark.read.schema(positioned.schema).parquet(path)
+
+    counts = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _PID,
         F.coalesce(
@@ -64,19 +71,12 @@ def assign_dense_keys(
             F.lit(0),
         ).alias(_OFF),
     )
-    keyed = positioned.join(F.broadcast(offsets), _PID).withColumn(
+    keyed = fixed.join(F.broadcast(offsets), _PID).withColumn(
         key, (F.col(_OFF) + F.col(_POS) + F.lit(start)).cast("long")
     )
     return keyed.select(key, *df.columns)
 
 
-def append_dense_keys(
-    new_rows: DataFrame, key: str, order_by: list, current_max: int, partition_by: list | None = None
-) -> DataFrame:
-    """Keys for rows added after existing ones: ``current_max + 1`` onwards, without gaps."""
-    return assign_dense_keys(new_rows, key, order_by, start=int(current_max) + 1, partition_by=partition_by)
-
-
 def max_key(df: DataFrame, key: str) -> int:
     """The largest key of ``df``, or 0 when it is empty."""
     value = df.agg(F.max(key)).first()[0]

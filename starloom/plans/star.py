@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,16 @@ def build_tables(spark: SparkSession, sources: dict[str, DataFrame], model: Star
         paths[name] = f"{folder}/{name}"
         return load_table(df, paths[name], schemas[name])
 
-    write(model.calendar.table, calendar_dimension(spark, model.calendar))
-    for spec in model.conformed:
-        write(spec.table, conform_dimension(sources[spec.source_table], spec, model.text_default))
-    dims = {}
     postings = sources[model.fact.source_table]
-    for spec in model.derived:
-        dims[spec.table] = write(spec.table, derive_dimension(postings, spec, model.text_default))
+    # The dimensions are independent of each other: their jobs run side by side.
+    jobs = [(model.calendar.table, lambda: calendar_dimension(spark, model.calendar))]
+    jobs += [(spec.table, lambda spec=spec: conform_dimension(sources[spec.source_table], spec, model.text_default))
+             for spec in model.conformed]
+    jobs += [(spec.table, lambda spec=spec: derive_dimension(postings, spec, model.text_default))
+             for spec in model.derived]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        built = dict(zip([name for name, _ in jobs], pool.map(lambda job: write(job[0], job[1]()), jobs)))
+    dims = {spec.table: built[spec.table] for spec in model.derived}
     fact = write(model.fact.table, build_fact(postings, model, dims, end_mode, null_dates))
     write(model.bridge.table, build_bridge(sources[model.bridge.source_table], fact, model))
     return paths

@@ -69,7 +69,7 @@ def load_table(df: DataFrame, path: str, schema: T.StructType | None = None, mod
     """Write ``df`` (cast to ``schema`` when given) to ``path``; return the table as read back."""
     out = conform_to(df, schema) if schema is not None else df
     out.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def _as_list(paths: str | list[str]) -> list[str]:
