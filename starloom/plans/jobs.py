@@ -593,3 +593,33 @@ def clustered_fact_write(spark: SparkSession, source_dir: str) -> DataFrame:
     return written.groupBy("posted_month").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.min("job_key").alias("min_job_key"),
         F.max("job_key").alias("max_job_key"))
+
+
+# ---------------------------------------------------------------- further questions of the star
+
+
+def salary_by_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median yearly pay of original postings per short title, with the number of paid postings."""
+    star = repaired_star(spark, source_dir)
+    paid = original_postings(star).where(F.col("salary_year_avg").isNotNull())
+    stats = paid.join(star["job_title_dim"].select("job_title_key", "job_title_short"), "job_title_key").groupBy(
+        "job_title_short").agg(F.count(F.lit(1)).alias("paid_postings"),
+                               F.percentile(F.col("salary_year_avg").cast("double"), 0.5).alias("median_salary_year"))
+    return stats.orderBy(F.desc("median_salary_year"), "job_title_short")
+
+
+def skill_type_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original postings asking for at least one skill of each skill type."""
+    star = repaired_star(spark, source_dir)
+    links = bridge_analysis.linked_members(star.bridge, original_postings(star), "job_key", "skill_key")
+    typed = links.join(star["skills_dim"].select("skill_key", "skill_type"), "skill_key")
+    return typed.select("skill_type", "job_key").distinct().groupBy("skill_type").agg(
+        F.count(F.lit(1)).alias("postings")).orderBy(F.desc("postings"), "skill_type")
+
+
+def monthly_skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original postings per skill and posting month (``yyyymm``), to follow demand over the year."""
+    star = repaired_star(spark, source_dir)
+    months = original_postings(star).select("job_key", layout.month_of_date_key("date_key").alias("posted_month"))
+    links = star.bridge.select("job_key", "skill_key").join(months, "job_key")
+    return links.groupBy("skill_key", "posted_month").agg(F.count(F.lit(1)).alias("postings"))
