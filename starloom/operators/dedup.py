@@ -107,7 +107,18 @@ def cascade_delete(fact: DataFrame, children: list[tuple[DataFrame, str]], surpl
 
 
 def original_keys(fact: DataFrame, identity: list[str], date: str, key: str) -> DataFrame:
-    """The key of the earliest row, by ``(date, key)``, of every identity."""
+    """The key of the earliest row, by ``(date, key)``, of every identity.
+
+    With an integer date and key, the pair is packed into one exact decimal
+    (``date * 10^19 + key``) so that a hash aggregation finds the minimum;
+    other types fall back to the minimum of a struct, which sorts.
+    """
+    types = dict(fact.dtypes)
+    if types[date] in ("int", "bigint") and types[key] in ("int", "bigint"):
+        shift = F.lit(str(10 ** 19)).cast("decimal(38,0)")
+        packed = (F.col(date).cast("decimal(38,0)") * shift + F.col(key)).cast("decimal(38,0)")
+        return fact.groupBy(*identity).agg(F.min(packed).alias("__first")).select(
+            (F.col("__first") % shift).cast("long").alias(key))
     first = F.min(F.struct(F.col(date), F.col(key)))
     return fact.groupBy(*identity).agg(first.alias("__first")).select(F.col(f"__first.{key}").alias(key))
 

@@ -97,7 +97,9 @@ def fact_rows(postings: DataFrame, model: StarModel, dims: dict[str, DataFrame],
         *[F.col(m) for m in f.measures],
         *defaulted_attributes(specs, model.text_default),
     )
-    for spec in specs:
+    # Smallest dimensions first: Spark broadcasts those, and their attributes
+    # leave the rows before any dimension that needs a shuffle is joined.
+    for spec in sorted(specs, key=lambda s: dims[s.table].count()):
         rows = lookup_keys(rows, dims[spec.table], spec)
     return rows.select(*fact_columns(model)[1:])
 
