@@ -7,7 +7,7 @@
    of every identity, and the repaired bridge to a new folder.
 4. Publish both together, only once both are complete; the loaded tables stay
    readable until then.
-5. Report on the repaired star.
+5. Report on the repaired star; the report is written beside the repaired tables.
 
 Running it again on its own output removes nothing and flags the same rows.
 """
@@ -89,7 +89,9 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
         "facts_before", (F.col("facts_before") - F.col("facts_after")).alias("facts_removed"), "facts_after",
         "bridge_before", (F.col("bridge_before") - F.col("bridge_after")).alias("bridge_removed"), "bridge_after",
         "reposts_flagged")
-    return repaired, counts, quality_report(repaired)
+    report_path = f"{folder}/quality_report"
+    quality_report(repaired).write.parquet(report_path)
+    return repaired, counts, spark.read.parquet(report_path)
 
 
 def anomalies(star: Star) -> DataFrame:
