@@ -5,10 +5,11 @@ site, ...); clusters are the connected groups of that relation.  Pairs are
 never enumerated: records and their values form a bipartite graph, and every
 record's cluster label (the smallest record id reachable) is found by label
 propagation -- each value takes the smallest label of its records, each record
-the smallest label of its values -- until no label changes.  Every round is two
-aggregations with map-side combining and two equi-joins, so a value shared by
-a third of all records is no more expensive than any other, and lineage is cut
-with a checkpoint after every round.
+the smallest label of its values, then the label of its label -- until no
+label changes.  Every round is two aggregations with map-side combining and
+three equi-joins, so a value shared by a third of all records is no more
+expensive than any other, and lineage is cut with a checkpoint after every
+round.
 """
 
 from __future__ import annotations
@@ -41,9 +42,14 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     while True:
         value_labels = edges.join(labels, "__id").groupBy("__value").agg(F.min("__label").alias("__vl"))
         proposed = edges.join(value_labels, "__value").groupBy("__id").agg(F.min("__vl").alias("__new"))
-        updated = labels.join(proposed, "__id", "left").select(
+        stepped = labels.join(proposed, "__id", "left").select(
             "__id", F.least(F.col("__label"), F.coalesce(F.col("__new"), F.col("__label"))).alias("__label"),
-            (F.col("__new") < F.col("__label")).alias("__changed")).checkpoint(eager=True)
+            (F.col("__new") < F.col("__label")).alias("__changed"))
+        # Pointer jumping: take the label of one's label, which halves long chains per round.
+        parents = stepped.select(F.col("__id").alias("__label"), F.col("__label").alias("__grand"))
+        updated = stepped.join(parents, "__label", "left").select(
+            "__id", F.least(F.col("__label"), F.coalesce(F.col("__grand"), F.col("__label"))).alias("__label"),
+            "__changed").checkpoint(eager=True)
         changed = updated.where(F.col("__changed")).limit(1).count()
         labels = updated.select("__id", "__label")
         if changed == 0:

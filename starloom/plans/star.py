@@ -16,11 +16,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import StarModel, job_postings_model
 from starloom.operators.checks import enforce_contract, row_counts
+from starloom.operators.common import union_all
 from starloom.operators.dimensions import calendar_dimension, conform_dimension, derive_dimension
 from starloom.operators.facts import build_bridge, build_fact
+from starloom.operators.keys import max_key
 from starloom.session import new_work_dir
 from starloom.sources.tables import read_sources
 from starloom.sources.warehouse import load_table, publish, published_tables, read_tables, warehouse_schemas
@@ -34,6 +37,7 @@ class Star:
     root: str
     paths: dict[str, str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    key_max: dict[str, int] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -54,7 +58,34 @@ class Star:
         paths = dict(self.paths)
         paths.update(changed)
         spark = next(iter(self.tables.values())).sparkSession
-        return Star(self.model, self.root, paths, read_tables(spark, paths))
+        return Star(self.model, self.root, paths, read_tables(spark, paths), dict(self.key_max))
+
+    def max_key(self, table: str) -> int:
+        """The largest generated key of ``table``, from the manifest when it is recorded there."""
+        if table not in self.key_max:
+            self.key_max[table] = max_key(self.tables[table], self.model.primary_keys[table])
+        return self.key_max[table]
+
+
+MAX_KEY_MARK = "_max_key."
+
+
+def generated_key_tables(model: StarModel) -> list[str]:
+    """Tables whose keys are generated (and so continue after their maximum)."""
+    return [d.table for d in model.derived] + [model.fact.table, model.bridge.table]
+
+
+def key_marks(key_max: dict[str, int]) -> dict[str, str]:
+    """Manifest entries recording the largest key of each table."""
+    return {f"{MAX_KEY_MARK}{table}": str(value) for table, value in key_max.items()}
+
+
+def table_maxima(tables: dict[str, DataFrame], model: StarModel, names: list[str]) -> dict[str, int]:
+    """Largest key of each named table, in one job."""
+    frames = [tables[n].agg(F.max(model.primary_keys[n]).alias("m")).select(F.lit(n).alias("t"), "m")
+              for n in names]
+    rows = union_all(frames).collect()
+    return {r.t: int(r.m) if r.m is not None else 0 for r in rows}
 
 
 def build_tables(spark: SparkSession, sources: dict[str, DataFrame], model: StarModel, folder: str,
@@ -100,15 +131,20 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: st
     paths = build_tables(spark, sources, model, folder, end_mode, null_dates)
     tables = read_tables(spark, paths)
     enforce_contract(tables, model)
-    publish(spark, root, paths, build_id)
-    return Star(model, root, paths, tables)
+    maxima = table_maxima(tables, model, generated_key_tables(model))
+    marks = {name: f"{folder}/{value}" for name, value in key_marks(maxima).items()}
+    publish(spark, root, {**paths, **marks}, build_id)
+    return Star(model, root, paths, tables, maxima)
 
 
 def open_warehouse(spark: SparkSession, root: str, model: StarModel | None = None) -> Star:
     """The currently published star under ``root``."""
     model = model or job_postings_model()
-    paths = {name: p for name, p in published_tables(spark, root).items() if not name.startswith("_")}
-    return Star(model, root, paths, read_tables(spark, paths))
+    published = published_tables(spark, root)
+    paths = {name: p for name, p in published.items() if not name.startswith("_")}
+    maxima = {name[len(MAX_KEY_MARK):]: int(p[0].rsplit("/", 1)[-1])
+              for name, p in published.items() if name.startswith(MAX_KEY_MARK)}
+    return Star(model, root, paths, read_tables(spark, paths), maxima)
 
 
 def star_row_counts(star: Star) -> DataFrame:
