@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.defaults import UNKNOWN
+from starloom.operators import sequences
 
 DELETED = "is_deleted"
 
@@ -92,15 +93,22 @@ def merge_history(history: DataFrame, changes: DataFrame, key: str, attributes:
     A change whose (defaulted) attributes differ from the open version closes
     it at the change's instant and opens a new version; an equal change does
     nothing.  A removal closes the open version and opens none; a later change
-    opens a new one.  Versions of members without changes are untouched.
-    Changes are expected to be newer than the history they are merged into.
+    opens a new one.  Versions of members without changes are untouched, and
+    changes not newer than a member's history are already in it and are
+    skipped, so merging the same batch twice changes nothing.
+
+    Each member's changes are put in time order with the bucketed operators of
+    :mod:`starloom.operators.sequences`, so a member with a third of all
+    changes is spread over many tasks.
     """
     names = list(attributes)
-    attrs = F.struct(*[F.col(n) for n in names])
     events = changes.select(
         F.col(key).alias(out_key), F.col(ts).alias("__ts"), F.col(deleted).alias("__del"),
         *[F.coalesce(F.col(src), F.lit(default)).alias(n) for n, src in attributes.items()],
-    ).distinct().withColumn("__new", F.lit(True))
+    ).distinct()
+    last = history.groupBy(out_key).agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("__last"))
+    events = events.join(last, out_key, "left").where(
+        F.col("__last").isNull() | (F.col("__ts") > F.col("__last"))).drop("__last").withColumn("__new", F.lit(True))
     touched = events.select(out_key).distinct()
     hist = history.join(touched, out_key, "left_semi")
     untouched = history.join(touched, out_key, "left_anti")
@@ -114,26 +122,26 @@ def merge_history(history: DataFrame, changes: DataFrame, key: str, attributes:
     ).where(F.col("__open") == 0).select(
         out_key, "__ts", F.lit(True).alias("__del"), *[F.lit(None).cast("string").alias(n) for n in names],
         F.lit(False).alias("__new"))
-    timeline = events.unionByName(open_rows).unionByName(closed)
-    w = Window.partitionBy(out_key).orderBy("__ts")
-    prev_del = F.lag("__del").over(w)
-    prev_attrs = F.lag(attrs).over(w)
-    opens = (~F.col("__del") & (prev_del.isNull() | prev_del | (prev_attrs != attrs)) & F.col("__new"))
-    marked = timeline.withColumn("__opens", opens)
-    bounds = marked.where(F.col("__opens") | F.col("__del") | ~F.col("__new"))
-    wb = Window.partitionBy(out_key).orderBy("__ts")
-    bounds = bounds.withColumn("__until", F.lead("__ts").over(wb))
-    versions = bounds.where(~F.col("__del"))
+    timeline = events.unionByName(open_rows).unionByName(closed).withColumn(
+        "__attrs", F.struct(*[F.col(n) for n in names]))
+    timeline = sequences.bucketed(timeline, out_key, "__ts")
+    with_prev = sequences.neighbour(timeline, out_key, "__ts", ["__del", "__attrs"], "prev", "__p")
+    opens = (~F.col("__del") & (F.col("__p__del").isNull() | F.col("__p__del")
+                                | (F.col("__p__attrs") != F.col("__attrs"))) & F.col("__new"))
+    marked = with_prev.withColumn("__opens", opens)
+    numbered = sequences.running_count(marked, out_key, "__ts", "__opens", "__nth")
+    bounds = numbered.where(F.col("__opens") | F.col("__del") | ~F.col("__new"))
+    bounded = sequences.neighbour(bounds, out_key, "__ts", ["__ts"], "next", "__n")
+    versions = bounded.where(~F.col("__del"))
     top = hist.groupBy(out_key).agg(F.max("version").alias("__top"))
     new_versions = versions.where(F.col("__new")).join(top, out_key, "left").withColumn(
-        "version", (F.coalesce(F.col("__top"), F.lit(0)) + F.row_number().over(
-            Window.partitionBy(out_key).orderBy("__ts"))).cast("int"))
+        "version", (F.coalesce(F.col("__top"), F.lit(0)) + F.col("__nth")).cast("int"))
     reopened = versions.where(~F.col("__new")).join(
         hist.where(F.col("is_current")).select(out_key, "version"), out_key, "inner")
-    touched_versions = new_versions.select(out_key, "version", *names, "__ts", "__until").unionByName(
-        reopened.select(out_key, "version", *names, "__ts", "__until"))
+    touched_versions = new_versions.select(out_key, "version", *names, "__ts", "__n__ts").unionByName(
+        reopened.select(out_key, "version", *names, "__ts", "__n__ts"))
     updated = touched_versions.select(
-        out_key, "version", *names, F.col("__ts").alias("valid_from"), F.col("__until").alias("valid_to"),
-        F.col("__until").isNull().alias("is_current"))
+        out_key, "version", *names, F.col("__ts").alias("valid_from"), F.col("__n__ts").alias("valid_to"),
+        F.col("__n__ts").isNull().alias("is_current"))
     closed_before = hist.where(~F.col("is_current"))
     return untouched.unionByName(closed_before).unionByName(updated)

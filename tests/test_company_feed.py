@@ -147,3 +147,53 @@ def test_upsert_rerun_and_batches(spark, tmp_path):
     assert normal_rows(once) == normal_rows(again)
     names = {r.company_id: r.name for r in once}
     assert names == {1: "A3", 3: "C"}
+
+
+def test_history_of_a_hot_company_across_buckets(spark):
+    """Many changes of one company, cut into several range buckets, give the sequential history."""
+    from starloom.operators import changes
+
+    # Made-up company and change records for this test.
+    companies = spark.createDataFrame([(1, "N0", None, None, None), (2, "M0", None, None, None)],
+                                      "company_id long, name string, link string, link_google string, thumbnail string")
+    t0 = dt.datetime(2023, 1, 1)
+    feed = []
+    for i in range(1, 200):
+        name = f"N{i // 3}"
+        feed.append((1, name, None, None, None, t0 + dt.timedelta(hours=i), i % 17 == 0))
+    feed.append((2, "M1", None, None, None, t0, False))
+    feed += feed[:5]
+    schema = ("company_id long, name string, link string, link_google string, thumbnail string, "
+              "updated_at timestamp_ntz, is_deleted boolean")
+    updates = spark.createDataFrame(feed, schema)
+    attrs = {"company_name": "name", "company_link": "link", "company_link_google": "link_google",
+             "company_thumbnail": "thumbnail"}
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        start = changes.start_history(companies, "company_id", attrs, "company_key")
+        once = changes.merge_history(start, updates, "company_id", attrs, "company_key")
+        once_rows = once.collect()
+        twice = changes.merge_history(spark.createDataFrame(once_rows, once.schema), updates, "company_id", attrs,
+                                      "company_key").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = []
+    for key, base in ((1, "N0"), (2, "M0")):
+        events = [(dt.datetime(1900, 1, 1), False, base)] + sorted(
+            {(r[5], r[6], r[1]) for r in feed if r[0] == key})
+        versions, current = [], None
+        for ts, deleted, name in events:
+            if deleted:
+                if current is not None:
+                    current[4] = ts
+                    current = None
+            elif current is None or current[2] != name:
+                if current is not None:
+                    current[4] = ts
+                current = [key, len(versions) + 1, name, ts, None]
+                versions.append(current)
+        expected += [(k, v, n, "Unknown", "Unknown", "Unknown", s, e, e is None) for k, v, n, s, e in versions]
+    assert normal_rows(once_rows) == normal_rows(expected)
+    assert normal_rows(twice) == normal_rows(expected)
