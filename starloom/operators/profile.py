@@ -87,19 +87,23 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"), "column_name", "metric", F.col("value").cast("long"))
 
 
-def approx_cardinality(df: DataFrame, cols: list[str], tuples: dict[str, list[str]], rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, cols: list[str], tuples: dict[str, list[str]], lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct non-NULL values per column, and distinct tuples (NULLs equal).
 
-    HyperLogLog++ sketches merge map-side, so this is one pass with a small,
-    fixed amount of state per column whatever the volume.  A tuple is hashed
-    with a NULL marker for every member, so ``(a, NULL)`` and ``(NULL, a)``
-    stay apart.
+    One pass of HyperLogLog sketches (``hll_sketch_agg``): each sketch is a
+    small binary buffer of ``2^lg_config_k`` registers that merges map-side,
+    so the state per column is fixed whatever the volume.  With the default
+    14 the relative standard error is about 0.8%.  Values are sketched as text
+    (exact for every type used); a tuple is sketched as a JSON array, which
+    keeps ``(a, NULL)`` and ``(NULL, a)`` apart.
     """
-    aggs = [F.approx_count_distinct(c, rsd).alias(f"v{i}") for i, c in enumerate(cols)]
+    def sketch(c: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
+    aggs = [sketch(F.col(c).cast("string")).alias(f"v{i}") for i, c in enumerate(cols)]
     names = list(cols)
     for name, members in tuples.items():
-        marked = F.struct(*[x for c in members for x in (F.col(c), F.col(c).isNull())])
-        aggs.append(F.approx_count_distinct(marked, rsd).alias(f"v{len(names)}"))
+        aggs.append(sketch(F.to_json(F.array(*[F.col(c).cast("string") for c in members]))).alias(f"v{len(names)}"))
         names.append(name)
     stack = ", ".join(f"'{n}', v{i}" for i, n in enumerate(names))
     return df.agg(*aggs).selectExpr(f"stack({len(names)}, {stack}) as (column, estimate)").select(
