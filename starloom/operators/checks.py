@@ -85,23 +85,8 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel, only: se
     for table in model.table_order:
         if only is not None and table not in only:
             continue
-        df = tables[table]
-        allowed = nullable.get(table, set())
-        checks = []
-        for c in df.columns:
-            if c not in allowed:
-                checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
-        for c, n in lengths.get(table, []):
-            checks.append(("max_length", c, F.count_if(F.length(c) > n)))
-        if checks:
-            agg = df.agg(*[expr.alias(f"v{i}") for i, (_, _, expr) in enumerate(checks)])
-            stack = ", ".join(f"'{r}', '{c}', v{i}" for i, (r, c, _) in enumerate(checks))
-            frames.append(agg.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column_name, violations)")
-                          .select("rule", F.lit(table).alias("table_name"), "column_name", "violations"))
-        key = model.primary_keys[table]
-        frames.append(duplicate_keys(df, key).agg(F.sum("count").alias("violations")).select(
-            F.lit("primary_key").alias("rule"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-            F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")))
+        frames.append(_table_rules(tables[table], table, model.primary_keys[table], nullable.get(table, set()),
+                                   lengths.get(table, [])))
     for child, fks in ((model.fact.table, model.fact_foreign_keys), (model.bridge.table, model.bridge_foreign_keys)):
         if only is not None and child not in only:
             continue
@@ -114,6 +99,26 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel, only: se
         "rule", "table_name", "column_name", F.col("violations").cast("long"))
 
 
+def _table_rules(df: DataFrame, table: str, key: str, allowed_nulls: set[str],
+                 lengths: list[tuple[str, int]]) -> DataFrame:
+    """NOT NULL, length and primary-key violations of one table, in one pass over it.
+
+    Rows are counted per key value (one shuffle on the key); the per-key counts
+    then give both the rows sharing a repeated key and the column totals.
+    """
+    checks = [("not_null", c, F.col(c).isNull()) for c in df.columns if c not in allowed_nulls]
+    checks += [("max_length", c, F.length(c) > n) for c, n in lengths]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
+                                  *[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("pk"),
+        *[F.coalesce(F.sum(f"v{i}"), F.lit(0)).alias(f"v{i}") for i in range(len(checks))])
+    entries = [("primary_key", key, "pk")] + [(r, c, f"v{i}") for i, (r, c, _) in enumerate(checks)]
+    stack = ", ".join(f"'{r}', '{c}', CAST({v} AS BIGINT)" for r, c, v in entries)
+    return totals.selectExpr(f"stack({len(entries)}, {stack}) as (rule, column_name, violations)").select(
+        "rule", F.lit(table).alias("table_name"), "column_name", "violations")
+
+
 class ContractViolation(RuntimeError):
     """Raised when a build breaks its declared constraints; nothing is published."""
 
