@@ -623,3 +623,31 @@ def monthly_skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     months = original_postings(star).select("job_key", layout.month_of_date_key("date_key").alias("posted_month"))
     links = star.bridge.select("job_key", "skill_key").join(months, "job_key")
     return links.groupBy("skill_key", "posted_month").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def remote_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of original postings mentioning work from home, per country."""
+    star = repaired_star(spark, source_dir)
+    dims = [(star["location_dim"].select("location_key", "job_country"), "location_key"),
+            (star["job_profile_dim"].select("job_profile_key", "work_from_home_flag"), "job_profile_key")]
+    return bridge_analysis.share_by(original_postings(star), dims, "job_country", F.col("work_from_home_flag"),
+                                    "postings", "remote_postings", "pct_remote")
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str, lateness_days: int = 7) -> DataFrame:
+    """How long postings take to arrive, per board: approximate median and 95th percentile in hours.
+
+    Replayed rows count once; undated postings are left out.  ``late_postings``
+    counts arrivals more than ``lateness_days`` after posting, the rows a
+    streaming count with that lateness keeps apart.
+    """
+    rows = postings(spark, source_dir).where(F.col("job_posted_date").isNotNull()).select(
+        "job_id", F.coalesce("job_via", F.lit(MODEL.text_default)).alias("job_via"), "job_posted_date",
+        "ingested_at").distinct()
+    hours = F.timestamp_diff("MICROSECOND", F.col("job_posted_date"), F.col("ingested_at")) / F.lit(3_600_000_000)
+    q = F.percentile_approx(hours, [0.5, 0.95], 10000)
+    late = F.col("ingested_at") > F.col("job_posted_date") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+    return rows.groupBy("job_via").agg(
+        F.count(F.lit(1)).alias("postings"), q.alias("__q"), F.count_if(late).alias("late_postings")).select(
+        "job_via", "postings", F.col("__q")[0].alias("median_delay_hours"),
+        F.col("__q")[1].alias("p95_delay_hours"), "late_postings")

@@ -72,7 +72,8 @@ def load_table(df: DataFrame, path: str, schema: T.StructType | None = None, mod
     return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
-def _as_list(paths: str | list[str]) -> list[str]:
+def as_list(paths: str | list[str]) -> list[str]:
+    """A table's folders as a list (a table may consist of several folders)."""
     return [paths] if isinstance(paths, str) else list(paths)
 
 
@@ -84,7 +85,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, str | list[str]],
     """
     build_id = build_id or uuid.uuid4().hex
     stamp = time.time_ns()
-    rows = [(name, path, build_id, stamp) for name, paths in tables.items() for path in _as_list(paths)]
+    rows = [(name, path, build_id, stamp) for name, paths in tables.items() for path in as_list(paths)]
     manifest = spark.createDataFrame(
         rows, "table_name string, path string, build_id string, published_at long"
     )
@@ -108,7 +109,7 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
 
 
 def read_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.parquet(*_as_list(paths))
+    return spark.read.parquet(*as_list(paths))
 
 
 def read_tables(spark: SparkSession, tables: dict[str, str | list[str]]) -> dict[str, DataFrame]:

@@ -37,3 +37,24 @@ def test_salary_quantiles_are_salaries_of_the_right_rank(spark, tiny_dir):
             ranks = [i + 1 for i, s in enumerate(salaries) if s == v]
             assert ranks, (row.job_country, q, v)
             assert min(abs(rank - q * n) for rank in ranks) <= max(0.01 * n, 1), (row.job_country, q)
+
+
+def test_late_arrival_profile(spark, odd_dir):
+    got = {r.job_via: r for r in jobs.late_arrival_profile(spark, odd_dir).collect()}
+    raw = jobs.postings(spark, odd_dir).where(F.col("job_posted_date").isNotNull()).dropDuplicates(["job_id"])
+    raw = raw.select(F.coalesce("job_via", F.lit("Unknown")).alias("job_via"), "job_posted_date", "ingested_at")
+    expected: dict[str, list[float]] = {}
+    late: dict[str, int] = {}
+    for r in raw.collect():
+        h = (r.ingested_at - r.job_posted_date).total_seconds() / 3600
+        expected.setdefault(r.job_via, []).append(h)
+        late[r.job_via] = late.get(r.job_via, 0) + int(h > 7 * 24)
+    assert set(got) == set(expected)
+    for via, delays in expected.items():
+        delays.sort()
+        row = got[via]
+        n = len(delays)
+        assert row.postings == n and row.late_postings == late[via]
+        for q, v in ((0.5, row.median_delay_hours), (0.95, row.p95_delay_hours)):
+            ranks = [i + 1 for i, d in enumerate(delays) if abs(d - v) < 1e-6]
+            assert ranks and min(abs(rank - q * n) for rank in ranks) <= max(0.01 * n, 1), (via, q)
