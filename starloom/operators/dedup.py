@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.common import count_rows, side_by_side
+from starloom.operators.mutation import add_default_column, delete_by_keys, keep_by_keys, update_by_keys
 
 
 def duplicate_groups(fact: DataFrame, identity: list[str], date: str | None = None,
@@ -81,16 +82,6 @@ def surplus_keys(fact: DataFrame, identity: list[str], date: str, key: str) -> D
     return fact.select(key).join(survivor_keys(fact, identity, date, key), key, "left_anti")
 
 
-def delete_by_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` is not in ``keys``; columns keep their order."""
-    return df.join(keys.select(on), on, "left_anti").select(*df.columns)
-
-
-def keep_by_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` is in ``keys``; columns keep their order."""
-    return df.join(keys.select(on), on, "left_semi").select(*df.columns)
-
-
 def remove_same_day_duplicates(fact: DataFrame, identity: list[str], date: str, key: str) -> DataFrame:
     """The fact without its surplus rows; columns and keys unchanged."""
     return keep_by_keys(fact, survivor_keys(fact, identity, date, key), key)
@@ -125,10 +116,13 @@ def original_keys(fact: DataFrame, identity: list[str], date: str, key: str) ->
 
 def flag_reposts(fact: DataFrame, identity: list[str], date: str, key: str,
                  flag: str = "original_posting") -> DataFrame:
-    """Add ``flag``: true for the earliest row of each identity, false for the others."""
-    originals = original_keys(fact, identity, date, key).withColumn("__orig", F.lit(True))
-    return fact.join(originals, key, "left").withColumn(flag, F.coalesce(F.col("__orig"), F.lit(False))).drop(
-        "__orig")
+    """Add ``flag``: true for the earliest row of each identity, false for the others.
+
+    As a table change: add the column defaulting to false, then set it to true
+    on the original rows' keys.
+    """
+    flagged = add_default_column(fact, flag, False)
+    return update_by_keys(flagged, original_keys(fact, identity, date, key), key, {flag: F.lit(True)})
 
 
 def reconcile_delete(before: DataFrame, deleted: DataFrame, after: DataFrame, table_name: str) -> DataFrame:

@@ -66,6 +66,15 @@ def derive_dimension(source: DataFrame, spec: DerivedDimension, text_default: st
     return keyed.select(*spec.columns)
 
 
+def junk_dimension(source: DataFrame, spec: DerivedDimension, text_default: str = UNKNOWN) -> DataFrame:
+    """A junk dimension: observed combinations of texts and flags, NULL flags false, each flag labelled.
+
+    The flags and their labels are declared in ``spec`` (attributes of kind
+    flag with a label); it is built like any derived dimension.
+    """
+    return derive_dimension(source, spec, text_default)
+
+
 def member_lookup_columns(spec: DerivedDimension, text_default: str = UNKNOWN) -> list:
     """The defaulted attribute columns a source row is matched on."""
     return [defaulted(a, text_default) for a in spec.attributes]

@@ -42,9 +42,8 @@ def repair_tables(star: Star, surplus: DataFrame) -> tuple[DataFrame, DataFrame]
     f = star.model.fact
     b = star.model.bridge
     fact_cols = [c for c in star.fact.columns if c != ORIGINAL_FLAG]
-    kept = dedup.delete_by_keys(star.fact.select(*fact_cols), surplus, f.key)
+    kept, (bridge,) = dedup.cascade_delete(star.fact.select(*fact_cols), [(star.bridge, b.fact_key)], surplus, f.key)
     flagged = dedup.flag_reposts(kept, identity(star), f.date_key, f.key, ORIGINAL_FLAG)
-    bridge = dedup.delete_by_keys(star.bridge, surplus.withColumnRenamed(f.key, b.fact_key), b.fact_key)
     return flagged.select(*fact_cols, ORIGINAL_FLAG), bridge
 
 

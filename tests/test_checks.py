@@ -109,3 +109,10 @@ def test_repair_is_idempotent(spark, tiny_dir):
     passed = {(r.family, r.check, r.table_name): r.passed for r in report.collect()}
     assert passed[("duplicates", "same_day_excess", "job_postings_fact")]
     assert all(v for (fam, _, _), v in passed.items() if fam in ("structure", "keys", "relations"))
+
+
+def test_each_identity_has_one_original(spark, tiny_dir):
+    fact = jobs.repaired_star(spark, tiny_dir).fact
+    identity = list(MODEL.fact.identity)
+    per_identity = fact.groupBy(*identity).agg(F.count_if(F.col("original_posting")).alias("originals"))
+    assert per_identity.where(F.col("originals") != 1).count() == 0
