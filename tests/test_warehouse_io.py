@@ -31,4 +31,4 @@ def test_declared_tables_are_typed_and_keyed(spark):
     assert not rows[("job_title_dim", "job_title_short")].nullable
     schemas = warehouse_schemas(model)
     assert len(schemas) == 9 and len(schemas["posted_date_dim"].fields) == 21
-    assert spark.catalog.tableExists("job_postings_fact", "declared_test")
+    assert spark.catalog.tableExists("declared_test.job_postings_fact")
