@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import new_work_dir
+from starloom.session import scratch_dir
 
 _PID = "__part"
 _POS = "__pos"
@@ -59,7 +59,7 @@ def assign_dense_keys(
     pid = F.spark_partition_id()
     positioned = ranged.select(
         "*", pid.alias(_PID), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS))
-    path = new_work_dir(spark, "ordered")
+    path = scratch_dir(spark, "ordered")
     positioned.write.parquet(path)
     fixed = spark.read.schema(positioned.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import new_work_dir
+from starloom.session import scratch_dir
 
 BUCKET = "__bucket"
 
@@ -28,7 +28,7 @@ def bucketed(df: DataFrame, key: str, order: str) -> DataFrame:
     """``df`` with ``__bucket``: range buckets of ``(key, order)``, written once so they are fixed."""
     spark = df.sparkSession
     ranged = df.repartitionByRange(key, order).select("*", F.spark_partition_id().alias(BUCKET))
-    path = new_work_dir(spark, "buckets")
+    path = scratch_dir(spark, "buckets")
     ranged.write.parquet(path)
     return spark.read.schema(ranged.schema).parquet(path)
 

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import changes
+from starloom.session import scratch_scope
 from starloom.sources.warehouse import publish, published_tables, read_table
 
 COMPANY_COLUMNS = ["name", "link", "link_google", "thumbnail"]
@@ -71,5 +72,6 @@ def company_history(spark: SparkSession, companies: DataFrame, updates: DataFram
     history = _current(spark, root, HISTORY)
     if history is None:
         history = changes.start_history(companies, "company_id", HISTORY_ATTRIBUTES, "company_key")
-    merged = changes.merge_history(history, updates, "company_id", HISTORY_ATTRIBUTES, "company_key")
-    return _write_version(spark, root, HISTORY, merged)
+    with scratch_scope(spark):
+        merged = changes.merge_history(history, updates, "company_id", HISTORY_ATTRIBUTES, "company_key")
+        return _write_version(spark, root, HISTORY, merged)

@@ -9,6 +9,7 @@ only a clean build is published (see :mod:`starloom.sources.warehouse`).
 
 from __future__ import annotations
 
+import contextvars
 import os
 import threading
 import uuid
@@ -24,7 +25,7 @@ from starloom.operators.common import union_all
 from starloom.operators.dimensions import calendar_dimension, conform_dimension, derive_dimension
 from starloom.operators.facts import build_bridge, build_fact
 from starloom.operators.keys import max_key
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, scratch_scope
 from starloom.sources.tables import read_sources
 from starloom.sources.warehouse import load_table, publish, published_tables, read_tables, warehouse_schemas
 
@@ -110,7 +111,9 @@ def build_tables(spark: SparkSession, sources: dict[str, DataFrame], model: Star
     jobs += [(spec.table, lambda spec=spec: derive_dimension(postings, spec, model.text_default))
              for spec in model.derived]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        built = dict(zip([name for name, _ in jobs], pool.map(lambda job: write(job[0], job[1]()), jobs)))
+        # Each job runs in a copy of this context, so its intermediate folders join the caller's scratch scope.
+        runs = [pool.submit(contextvars.copy_context().run, lambda job=job: write(job[0], job[1]())) for job in jobs]
+        built = {name: run.result() for (name, _), run in zip(jobs, runs)}
     dims = {spec.table: built[spec.table] for spec in model.derived}
     fact = write(model.fact.table, build_fact(postings, model, dims, end_mode, null_dates))
     write(model.bridge.table, build_bridge(sources[model.bridge.source_table], fact, model))
@@ -128,7 +131,8 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: st
     model = model or job_postings_model()
     build_id = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/builds/{build_id}"
-    paths = build_tables(spark, sources, model, folder, end_mode, null_dates)
+    with scratch_scope(spark):
+        paths = build_tables(spark, sources, model, folder, end_mode, null_dates)
     tables = read_tables(spark, paths)
     enforce_contract(tables, model)
     maxima = table_maxima(tables, model, generated_key_tables(model))
