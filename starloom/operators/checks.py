@@ -8,6 +8,8 @@ each reading only the columns it needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,13 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel, only: se
     repeated key); a parent member for every foreign key.  With ``only``, the
     rules of those tables alone are checked (e.g. after replacing two tables).
     """
+    out = _union(_rule_frames(tables, model, only))
+    return out.where(F.col("violations") > 0).select(
+        "rule", "table_name", "column_name", F.col("violations").cast("long"))
+
+
+def _rule_frames(tables: dict[str, DataFrame], model: StarModel, only: set[str] | None) -> list[DataFrame]:
+    """One small DataFrame per table's column rules and per foreign key."""
     nullable = model.nullable_columns
     lengths: dict[str, list[tuple[str, int]]] = {}
     for t, c, n in model.max_lengths:
@@ -94,9 +103,7 @@ def contract_violations(tables: dict[str, DataFrame], model: StarModel, only: se
             frames.append(orphan_count(tables[child], fk.column, tables[fk.parent_table], fk.parent_key).select(
                 F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
                 F.lit(fk.column).alias("column_name"), F.col("orphans").alias("violations")))
-    out = _union(frames)
-    return out.where(F.col("violations") > 0).select(
-        "rule", "table_name", "column_name", F.col("violations").cast("long"))
+    return frames
 
 
 def _table_rules(df: DataFrame, table: str, key: str, allowed_nulls: set[str],
@@ -124,8 +131,15 @@ class ContractViolation(RuntimeError):
 
 
 def enforce_contract(tables: dict[str, DataFrame], model: StarModel, only: set[str] | None = None) -> None:
-    """Raise :class:`ContractViolation` listing every broken rule, if any."""
-    broken = contract_violations(tables, model, only).limit(50).collect()
+    """Raise :class:`ContractViolation` listing every broken rule, if any.
+
+    The rule queries are small and independent; they are planned and run side
+    by side, each returning only its broken rules.
+    """
+    frames = _rule_frames(tables, model, only)
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        results = pool.map(lambda df: df.where(F.col("violations") > 0).collect(), frames)
+        broken = [row for rows in results for row in rows]
     if broken:
         details = "; ".join(f"{r.rule} {r.table_name}.{r.column_name}: {r.violations}" for r in broken)
         raise ContractViolation(f"the warehouse breaks its contract: {details}")

@@ -120,8 +120,8 @@ def build_fact(postings: DataFrame, model: StarModel, dims: dict[str, DataFrame]
     """The fact: one row per distinct loaded posting, keys in ``(date_key, job_id)`` order.
 
     Identical rows (a replayed posting) collapse into one; postings that differ
-    only in their id stay separate.  The distinct reuses the range partitioning
-    of the key assignment, so the fact is shuffled once for both.
+    only in their id stay separate.  The raw postings are scanned and joined
+    once: the collapsed rows are what the key assignment samples and orders.
 
     For an increment, ``loaded`` is the fact already published: postings whose
     id it holds are skipped, and new keys run from ``start``.

@@ -47,15 +47,14 @@ def assign_dense_keys(
     ``order_by`` must order the rows totally (ties would be numbered in an
     arbitrary order).  ``partition_by`` optionally names a prefix of
     ``order_by`` to range-partition on, which is cheaper to sample.  With
-    ``distinct=True`` duplicate rows are removed inside the same range
-    partitions, without another shuffle.  NULLs sort first.
+    ``distinct=True`` duplicate rows are removed first, by a hash aggregation
+    with map-side combining; the range partitioner then samples that narrow
+    output instead of computing the input a second time.  NULLs sort first.
     """
     spark = df.sparkSession
     order = _cols(order_by)
-    ranged = df.repartitionByRange(*_cols(partition_by or order_by))
-    if distinct:
-        ranged = ranged.distinct()
-    ranged = ranged.sortWithinPartitions(*order)
+    source = df.distinct() if distinct else df
+    ranged = source.repartitionByRange(*_cols(partition_by or order_by)).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
     positioned = ranged.select(
         "*", pid.alias(_PID), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS))
