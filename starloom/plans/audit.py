@@ -69,8 +69,11 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
 
     fact, bridge = repair_tables(star, surplus)
     paths = {f.table: f"{folder}/{f.table}", model.bridge.table: f"{folder}/{model.bridge.table}"}
-    fact.write.parquet(paths[f.table])
-    bridge.write.parquet(paths[model.bridge.table])
+    # The two repaired tables depend only on the written surplus keys: write them side by side.
+    writes = [(fact, paths[f.table]), (bridge, paths[model.bridge.table])]
+    with ThreadPoolExecutor(max_workers=2) as writers:
+        for done in [writers.submit(df.write.parquet, path) for df, path in writes]:
+            done.result()
     repaired = star.with_tables(paths)
     checks.enforce_contract(repaired.tables, model, only={f.table, model.bridge.table})
     loaded_check.result()
@@ -88,9 +91,7 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
         "facts_before", (F.col("facts_before") - F.col("facts_after")).alias("facts_removed"), "facts_after",
         "bridge_before", (F.col("bridge_before") - F.col("bridge_after")).alias("bridge_removed"), "bridge_after",
         "reposts_flagged")
-    report_path = f"{folder}/quality_report"
-    quality_report(repaired).write.parquet(report_path)
-    return repaired, counts, spark.read.parquet(report_path)
+    return repaired, counts, run_quality_report(repaired, f"{folder}/quality_report")
 
 
 def anomalies(star: Star) -> DataFrame:
@@ -103,6 +104,11 @@ def anomalies(star: Star) -> DataFrame:
 
 def quality_report(star: Star) -> DataFrame:
     """All check families as one result: ``family, check, table_name, observed, passed``."""
+    return union_all(quality_parts(star))
+
+
+def quality_parts(star: Star) -> list[DataFrame]:
+    """The checks of :func:`quality_report`, one small DataFrame each."""
     model = star.model
     f = model.fact
     parts = []
@@ -133,4 +139,14 @@ def quality_report(star: Star) -> DataFrame:
     parts.append(count_rows(anomalies(star), "observed").select(
         F.lit("time").alias("family"), F.lit("anomalous_days").alias("check"), F.lit(f.table).alias("table_name"),
         "observed", (F.col("observed") == 0).alias("passed")))
-    return union_all(parts).select("family", "check", "table_name", F.col("observed").cast("long"), "passed")
+    return [p.select("family", "check", "table_name", F.col("observed").cast("long"), "passed") for p in parts]
+
+
+def run_quality_report(star: Star, path: str) -> DataFrame:
+    """Run the quality checks side by side and write their rows (one per check) to ``path``."""
+    spark = star.fact.sparkSession
+    parts = quality_parts(star)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = [row for result in pool.map(lambda p: p.collect(), parts) for row in result]
+    spark.createDataFrame(rows, parts[0].schema).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
