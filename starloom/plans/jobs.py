@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import job_postings_model
-from starloom.operators import bridge_analysis, checks, completeness, dedup, profile, temporal
-from starloom.operators import facts
+from starloom.operators import bridge_analysis, checks, completeness, dedup, facts, matching, profile, temporal
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
-from starloom.operators import matching
 from starloom.plans import audit, company_feed, incremental
 from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
 from starloom.session import new_work_dir

@@ -101,3 +101,43 @@ def test_calendar_attributes(spark):
     s = cal[dt.date(1900, 1, 1)]
     assert (s.date_posted_key, s.date_posted_month_name, s.date_posted_cw_start) == (19000101, "Unknown",
                                                                                      dt.date(1899, 12, 25))
+
+
+def test_leap_year_and_iso_week_53(spark):
+    from starloom.operators.dimensions import calendar_dimension
+
+    model = job_postings_model(2020)
+    cal = {r.date_posted: r for r in calendar_dimension(spark, model.calendar).collect()}
+    assert len(cal) == 367
+    assert cal[dt.date(2020, 2, 29)].date_posted_day_of_year == 60
+    last = cal[dt.date(2020, 12, 31)]
+    assert (last.date_posted_calendar_week, last.date_posted_year_calendar_week) == (53, "2020/53")
+    first = cal[dt.date(2020, 1, 1)]
+    assert first.date_posted_year_calendar_week == "2020/01"
+
+
+def test_empty_feed_and_measures_without_values(spark, sources):
+    from starloom.operators import completeness
+
+    empty = dict(sources)
+    empty["job_postings"] = sources["job_postings"].where(F.lit(False))
+    star = build_warehouse(spark, empty, new_work_dir(spark, "empty-feed"))
+    assert star.fact.count() == 0 and star.bridge.count() == 0
+    assert star.calendar.count() == 366
+    repaired, counts, report = audit.audit_and_repair(star)
+    c = counts.first()
+    assert (c.facts_before, c.facts_removed, c.facts_after, c.reposts_flagged) == (0, 0, 0, 0)
+    measures = {"year_salary": "salary_year_avg", "hour_salary": "salary_hour_avg"}
+    row = completeness.measure_completeness(repaired.fact, measures).first()
+    assert row.total_jobs == 0 and row.pct_jobs_with_year_salary is None
+    # Postings that all lack pay: every completeness share is 0 and no country has a pay range.
+    full = build_warehouse(spark, sources, new_work_dir(spark, "no-pay"))
+    row = completeness.measure_completeness(full.fact, measures).first()
+    assert (row.jobs_with_year_salary, float(row.pct_jobs_with_year_salary)) == (0, 0.0)
+    ranges = completeness.value_range_report(full.fact, full["location_dim"], "location_key", "job_country",
+                                             "salary_year_avg", "salary_hour_avg")
+    assert ranges.count() == 0
+    daily = temporal.daily_change(full.fact, full.calendar, "date_key", "date_posted_key", "date_posted",
+                                  dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    assert daily.count() == 365
+    assert daily.where(F.col("postings") == 0).count() == 365 - full.fact.select("date_key").distinct().count()
