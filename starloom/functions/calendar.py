@@ -86,7 +86,7 @@ def unknown_date_values(sentinel: dt.date) -> list:
 
     Numbers are the sentinel's own parts with week, day of year 1; texts are
     ``'Unknown'``; the week runs 1899-12-25 to 1899-12-31 and the month is
-    January 1900, as the unknown member has always been declared.
+    January 1900, the fixed values of the unknown member.
     """
     return [
         date_key_of(sentinel),

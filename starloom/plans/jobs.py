@@ -213,7 +213,7 @@ def _fact_variant(spark: SparkSession, source_dir: str, end_mode: str, null_date
 
 
 def fact_reference_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact cut off at midnight of the last day, as the original load did."""
+    """The fact cut off at 00:00 of the year's last day, for comparison with loads that stopped there."""
     return _fact_variant(spark, source_dir, "midnight", "drop")
 
 
