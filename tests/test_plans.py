@@ -50,3 +50,28 @@ def test_duplicate_search_uses_no_window_over_facts(spark, tiny_dir):
     for name in ("surplus_job_keys", "same_day_duplicate_groups", "identity_duplicate_groups", "repost_spans"):
         plan = plan_of(getattr(jobs, name)(spark, tiny_dir))
         assert "Window" not in plan and "SinglePartition" not in plan, name
+
+
+def test_sort_merge_lookups_give_the_same_fact(spark, tiny_dir):
+    """With no automatic broadcast (dimensions too large to ship), lookups shuffle and still match."""
+    from starloom.model import job_postings_model
+    from starloom.operators.facts import fact_rows
+    from starloom.plans import oracles
+    from starloom.plans.star import build_warehouse
+    from starloom.session import new_work_dir
+    from starloom.sources.tables import read_sources
+    from tests.conftest import duck_rows, normal_rows
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sources = read_sources(spark, tiny_dir)
+        star = build_warehouse(spark, sources, new_work_dir(spark, "no-broadcast"))
+        model = job_postings_model()
+        plan = plan_of(fact_rows(sources["job_postings"], model, {t: star[t] for t in model.fact.lookups}))
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        _, expected = duck_rows(tiny_dir, oracles.reference_sql("fact_postings"))
+        assert normal_rows(star.fact.collect()) == normal_rows(expected)
+        _, expected = duck_rows(tiny_dir, oracles.reference_sql("skills_bridge"))
+        assert normal_rows(star.bridge.collect()) == normal_rows(expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
