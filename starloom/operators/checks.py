@@ -108,21 +108,21 @@ def _rule_frames(tables: dict[str, DataFrame], model: StarModel, only: set[str]
 
 def _table_rules(df: DataFrame, table: str, key: str, allowed_nulls: set[str],
                  lengths: list[tuple[str, int]]) -> DataFrame:
-    """NOT NULL, length and primary-key violations of one table, in one pass over it.
+    """NOT NULL, length and primary-key violations of one table.
 
-    Rows are counted per key value (one shuffle on the key); the per-key counts
-    then give both the rows sharing a repeated key and the column totals.
+    NULLs and lengths are counted by one aggregation that combines per task,
+    so nothing but one row per task is shuffled; repeated keys need one
+    shuffle of the key column alone.
     """
     checks = [("not_null", c, F.col(c).isNull()) for c in df.columns if c not in allowed_nulls]
     checks += [("max_length", c, F.length(c) > n) for c, n in lengths]
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
-                                  *[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)])
-    totals = per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("pk"),
-        *[F.coalesce(F.sum(f"v{i}"), F.lit(0)).alias(f"v{i}") for i in range(len(checks))])
-    entries = [("primary_key", key, "pk")] + [(r, c, f"v{i}") for i, (r, c, _) in enumerate(checks)]
-    stack = ", ".join(f"'{r}', '{c}', CAST({v} AS BIGINT)" for r, c, v in entries)
-    return totals.selectExpr(f"stack({len(entries)}, {stack}) as (rule, column_name, violations)").select(
+    totals = df.agg(*[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)])
+    stack = ", ".join(f"'{r}', '{c}', CAST(v{i} AS BIGINT)" for i, (r, c, _) in enumerate(checks))
+    column_rules = totals.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column_name, violations)")
+    repeats = duplicate_keys(df.select(key), key).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations")).select(
+        F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"), "violations")
+    return column_rules.unionByName(repeats).select(
         "rule", F.lit(table).alias("table_name"), "column_name", "violations")
 
 
