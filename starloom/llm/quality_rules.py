@@ -45,23 +45,39 @@ def _count(text: Column, pattern: str) -> Column:
     return F.size(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
 
 
+def _symbols(text: Column) -> Column:
+    """How many symbol characters a text holds; most texts hold none and are only searched."""
+    return F.when(text.rlike(f"[{SYMBOLS}]"), F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))).otherwise(0)
+
+
 def _good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
     length = F.length(line)
-    marks = F.length(F.regexp_replace(line, f"[^{SYMBOLS}]+", ""))
-    littered = marks * CHARACTERS_PER_SYMBOL > length
+    littered = _symbols(line) * CHARACTERS_PER_SYMBOL > length
     shouted = _count(line, SHOUTED_ENDS) * 2 * CHARACTERS_PER_SYMBOL > length
     menu = (_count(line, SEPARATORS) >= 3) & ~line.rlike(SENTENCE_END)
+    marked = line.rlike(f"[{SYMBOLS}]|{SHOUTED_ENDS}|{SEPARATORS}")
     # Boilerplate fills a line; a long paragraph that mentions a phrase is prose.
-    furniture = (length < 200) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return ~(littered | shouted | menu | furniture)
+    furniture = (length < 200) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})")
+    return ~furniture & (~marked | ~(littered | shouted | menu))
+
+
+def _with_run_hashes(rows: DataFrame) -> DataFrame:
+    """Add ``windows``: a hash of every run of five words, from pairs, then pairs of pairs, then one more word."""
+    ahead = lambda hashes, step: lambda x, i: F.xxhash64(x, F.get(F.col(hashes), i + step))
+    rows = rows.withColumn("singles", F.transform("words", lambda x: F.xxhash64(x)))
+    rows = rows.withColumn("pairs", F.transform("singles", ahead("singles", 1)))
+    rows = rows.withColumn("fours", F.transform("pairs", ahead("pairs", 2)))
+    fives = F.transform("fours", ahead("singles", 4))
+    return rows.withColumn("windows", F.slice(fives, F.lit(1), F.greatest(F.size("words") - 4, F.lit(0)))).drop(
+        "singles", "pairs", "fours")
 
 
 def _repeated_words(ordered: str) -> Column:
     """Words inside runs of ``WINDOW_WORDS`` words that occur twice or more in the text."""
     same = lambda near, x: F.coalesce(F.get(F.col(ordered), near)["hash"] == x["hash"], F.lit(False))
     repeated = F.filter(ordered, lambda x, i: same(i - 1, x) | same(i + 1, x))
-    starts = F.array_sort(F.transform(repeated, lambda x: x["place"]))
+    starts = F.sort_array(F.transform(repeated, lambda x: x["place"]))
     # Every run adds the words that the run before it did not reach.
     state = F.struct(F.lit(0).alias("total"), F.lit(-WINDOW_WORDS).alias("last"))
     return F.aggregate(starts, state, lambda s, at: F.struct(
@@ -75,13 +91,11 @@ def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFra
     rows = documents.select(F.struct("*").alias("row"), text.alias("text"), words_of(text_column).alias("words"),
                             F.split(text, "\n", -1).alias("lines"))
     rows = rows.select(
-        "row", "text", "words", "lines", F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("worded"),
-        F.when(F.size("words") >= WINDOW_WORDS, F.transform(
-            F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS),
-            lambda i: F.xxhash64(*[F.get(F.col("words"), i + k) for k in range(WINDOW_WORDS)]))).alias("windows"))
+        "row", "text", "words", F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("worded"))
+    rows = _with_run_hashes(rows)
     # Only texts with a repeated window need their windows put in order.
     rows = rows.withColumn("ordered", F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"), F.array_sort(F.transform(
+        F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(F.transform(
             "windows", lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))))
     rows = rows.withColumn("good", F.filter("worded", _good_line))
     kept_chars, all_chars = F.length(F.array_join("good", "")), F.length(F.array_join("worded", ""))
@@ -89,7 +103,7 @@ def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFra
         "row", F.array_join("good", "\n").alias("cleaned"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        _symbols(F.col("text")).cast("long").alias("n_symbols"),
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words("ordered"), F.lit(0)).cast("long").alias("n_repeat_words"),
         (kept_chars >= all_chars * LEAST_KEPT_SHARE).alias("enough"))
