@@ -95,11 +95,11 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with unchanged columns."""
-    rates = source_rates(_sizes(documents)).select(F.struct("source", "rate", "seed").alias("mixing_rate"))
-    found = documents.join(rates, documents.source.eqNullSafe(rates.mixing_rate.source))
-    copies = _copies(F.col("mixing_rate.rate"), F.col("mixing_rate.seed"))
-    repeated = found.withColumn("mixing_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-    return repeated.drop("mixing_rate", "mixing_copy")
+    rates = source_rates(_sizes(documents))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("own_source"))
+    found = rows.join(rates, rows.own_source.eqNullSafe(rates.source))
+    copies = F.array_repeat(F.lit(1), _copies(F.col("rate"), F.col("seed")))
+    return found.select("row", F.explode(copies)).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:

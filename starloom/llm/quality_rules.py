@@ -86,7 +86,10 @@ def _repeated_words(ordered: str) -> Column:
 
 
 def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add one struct column ``quality``: the measures, ``base_failed``, ``kept`` and the ``cleaned`` text."""
+    """Add one struct column ``quality``: the measures, ``base_failed``, ``kept`` and the ``cleaned`` text.
+
+    A column of that name in ``documents`` is replaced.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(F.struct("*").alias("row"), text.alias("text"), words_of(text_column).alias("words"),
                             F.split(text, "\n", -1).alias("lines"))
@@ -110,7 +113,7 @@ def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFra
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return measured.select("row.*", F.struct(
+    return measured.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != "quality"], F.struct(
         *names, failed.alias("base_failed"), (~failed & F.col("enough")).alias("kept"), "cleaned").alias("quality"))
 
 
