@@ -15,15 +15,13 @@ from starloom.llm.mixing import mix_documents
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import mask_personal_data
-from starloom.llm.quality_rules import apply_line_rules
+from starloom.llm.quality_rules import good_documents
 from starloom.sources.tables import table_path
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that fail the quality rules."""
-    judged = apply_line_rules(docs).where("quality.kept")
-    cleaned = F.col("quality.cleaned")
-    return judged.withColumns({"text": cleaned, "n_chars": F.length(cleaned).cast("long")}).select(*docs.columns)
+    return good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

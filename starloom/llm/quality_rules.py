@@ -117,6 +117,18 @@ def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFra
         *names, failed.alias("base_failed"), (~failed & F.col("enough")).alias("kept"), "cleaned").alias("quality"))
 
 
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The documents that are kept, with the same columns and cleaned ``text``; ``n_chars`` is its new length."""
+    judged = apply_line_rules(documents)
+    # Spark would move a plain filter below the steps that compute the verdict, and so compute each of them many
+    # times over.  It leaves a filter in place that reads a row's running number.
+    numbered = judged.withColumn("quality", F.struct("quality.*", F.monotonically_increasing_id().alias("row")))
+    kept = numbered.where("quality.kept and quality.row >= 0")
+    cleaned = F.col("quality.cleaned")
+    new = {"text": cleaned, "n_chars": F.length(cleaned).cast("long")}
+    return kept.select(*[new[c].alias(c) if c in new else F.col(c) for c in documents.columns if c != "quality"])
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict for every document."""
     judged = apply_line_rules(spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text"))
