@@ -26,7 +26,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near copies."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct().hint("merge")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -212,7 +212,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = stored(buckets.join(cells, "key").select(
         "key", _piece("id", "first", F.ceil(F.col("size") / cell_rows)).alias("piece"), F.lit(2).alias("side"),
         "id", "size"), "members")
-    sets = stored(shingle_sets(texts.join(members.select("id").distinct(), "id", "leftsemi"), shingle_words), "shingles")
+    # The ids grow with the corpus, so they meet the texts in a shuffle at every size, never in a broadcast.
+    wanted = members.select("id").distinct().hint("merge")
+    sets = stored(shingle_sets(texts.join(wanted, "id", "leftsemi"), shingle_words), "shingles")
     links = stored(_cell_links(members.drop("size"), sets, threshold), "links")
     labels = component_labels(links)
     big = members.where(F.col("size") > cell_rows)
