@@ -33,7 +33,7 @@ WINDOW_WORDS = 20
 SEED_WORDS = 8
 
 _PACKED = "bucket int, settled boolean, keys array<long>, docs array<long>, places array<int>"
-_FOUND = "id long, places array<int>"
+_FOUND = "owner int, docs array<long>, places array<int>"
 
 
 def windows_and_seeds(hashes: np.ndarray, offsets: np.ndarray, window: int, seed: int):
@@ -75,7 +75,7 @@ def _packed(keys, docs, places, buckets: int, any_other: bool):
     bucket = (sent[0] % np.uint64(buckets)).astype(np.int64)
     rows.append((bucket, False, *sent))
     # Settled occurrences need no bucket of their own; they are dealt out by document.
-    rows.append((buckets + mix(docs[settled]).astype(np.uint64).view(np.int64) % buckets, True,
+    rows.append((buckets + _owner(docs[settled], buckets), True,
                  keys[settled], docs[settled], places[settled]))
     for bucket, done, keys, docs, places in rows:
         if len(bucket) == 0:
@@ -92,8 +92,19 @@ def _packed(keys, docs, places, buckets: int, any_other: bool):
         ], ["bucket", "settled", "keys", "docs", "places"])
 
 
-def _resolve(any_other: bool):
-    """The wanted occurrences of one bucket, by document."""
+def _owner(docs: np.ndarray, buckets: int) -> np.ndarray:
+    """The group, out of as many as there are buckets, that gathers what is found in a document."""
+    return (mix(docs) % np.uint64(buckets)).astype(np.int64)
+
+
+def _group_by(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array and where each begins, with the end."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
+    return values[starts], np.append(starts, len(values))
+
+
+def _resolve(any_other: bool, buckets: int):
+    """The wanted occurrences of one bucket, packed by the group of their document."""
 
     def run(table: pa.Table) -> pa.Table:
         done = table.column("settled")[0].as_py()
@@ -110,18 +121,26 @@ def _resolve(any_other: bool):
                 head = np.flatnonzero(first)[np.cumsum(first) - 1]
                 wanted = (docs != docs[head]) | (places != places[head])
             docs, places = docs[wanted], places[wanted]
-        order = np.lexsort((places, docs))
-        docs, places = docs[order], places[order]
-        starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, np.int64)
-        return pa.table({"id": pa.array(docs[starts], pa.int64()),
-                         "places": list_column(np.append(starts, len(docs)), places, pa.int32())})
+        owners = _owner(docs, buckets)
+        order = np.argsort(owners, kind="stable")
+        owners, ends = _group_by(owners[order])
+        return pa.table({"owner": pa.array(owners, pa.int32()), "docs": list_column(ends, docs[order], pa.int64()),
+                         "places": list_column(ends, places[order], pa.int32())})
 
     return run
 
 
-def _by_document(packed: DataFrame, any_other: bool) -> DataFrame:
-    found = packed.groupBy("bucket").applyInArrow(_resolve(any_other), _FOUND)
-    return found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+def _gather(table: pa.Table) -> pa.Table:
+    """One row per document with all its places."""
+    docs, places = (list_values(table.column(c))[1] for c in ("docs", "places"))
+    order = np.lexsort((places, docs))
+    ids, ends = _group_by(docs[order])
+    return pa.table({"id": pa.array(ids, pa.int64()), "places": list_column(ends, places[order], pa.int32())})
+
+
+def _by_document(packed: DataFrame, any_other: bool, buckets: int) -> DataFrame:
+    found = packed.groupBy("bucket").applyInArrow(_resolve(any_other, buckets), _FOUND)
+    return found.groupBy("owner").applyInArrow(_gather, "id long, places array<int>")
 
 
 def _seed_rows(window: int, seed: int, buckets: int):
@@ -185,14 +204,15 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    seeds = _by_document(texts.where("id is not null").mapInArrow(
-        _seed_rows(window_words, seed_words, buckets), _PACKED), any_other=True)
+    known, unknown = texts.where("id is not null"), texts.where("id is null")
+    seeds = _by_document(known.mapInArrow(
+        _seed_rows(window_words, seed_words, buckets), _PACKED), any_other=True, buckets=buckets)
     # Both joins read the same exchange of the texts, so each text is shuffled once.
-    seeded = texts.join(seeds, "id", "left").where("places is not null")
-    repeats = _by_document(seeded.mapInArrow(
-        _extended_rows(window_words, seed_words, buckets), _PACKED), any_other=False)
-    return texts.join(repeats, "id", "left").mapInArrow(
-        _without_repeats(window_words), "doc_id long, n_words long, n_removed long, text string")
+    repeats = _by_document(known.join(seeds, "id").mapInArrow(
+        _extended_rows(window_words, seed_words, buckets), _PACKED), any_other=False, buckets=buckets)
+    found = known.join(repeats, "id", "left").unionByName(
+        unknown.withColumn("places", F.lit(None).cast("array<int>")))
+    return found.mapInArrow(_without_repeats(window_words), "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
