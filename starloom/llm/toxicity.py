@@ -33,7 +33,7 @@ from starloom.sources.tables import table_path
 TRAINING_PER_CLASS = 2000
 MOST_TERMS = 20_000
 FACTORS = 8
-EPOCHS = 12
+EPOCHS = 20
 FOLDS, HELD_OUT_FOLD = 5, 0
 # Lengths of word beginnings that are terms of their own.
 BEGINNINGS = (4, 5, 6, 7)
@@ -131,10 +131,10 @@ def train(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, toxic_share
             bias -= 0.1 * slope / np.sqrt(seen_bias)
             change = slope + 1e-4 * weights[own]
             seen[own] += change ** 2
-            weights[own] -= 0.1 * change / np.sqrt(seen[own])
+            weights[own] -= 0.3 * change / np.sqrt(seen[own])
             change = slope * (total - vectors[own]) + 1e-3 * vectors[own]
             seen_vectors[own] += change ** 2
-            vectors[own] -= 0.02 * change / np.sqrt(seen_vectors[own])
+            vectors[own] -= 0.05 * change / np.sqrt(seen_vectors[own])
     return FactorizationMachine(vocabulary, bias, weights, vectors)
 
 
