@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 
 def normalized_name(col: str | Column) -> Column:
-    """Trimmed, inner white space collapsed to one space, case folded (upper, then lower)."""
+    """Trimmed, inner white space collapsed to one space, case folded.
+
+    Lower case first, then upper, so that every form of a sharp s ends as SS;
+    the white space is handled in between, which keeps Spark from merging the two.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    collapsed = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
-    return F.lower(F.upper(collapsed))
+    return F.upper(F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " ")))
 
 
 def match_values(df: DataFrame, id_col: str, values: dict[str, Column]) -> DataFrame:

@@ -95,12 +95,13 @@ def approx_cardinality(df: DataFrame, cols: list[str], tuples: dict[str, list[st
     so the state per column is fixed whatever the volume.  With the default
     14 the relative standard error is about 0.8%.  Values are sketched as text
     (exact for every type used); a tuple is sketched as a JSON array, which
-    keeps ``(a, NULL)`` and ``(NULL, a)`` apart.
+    keeps ``(a, NULL)`` and ``(NULL, a)`` apart.  Sketches ignore empty
+    strings, so every value is sketched with a character in front.
     """
     def sketch(c: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
 
-    aggs = [sketch(F.col(c).cast("string")).alias(f"v{i}") for i, c in enumerate(cols)]
+    aggs = [sketch(F.concat(F.lit("="), F.col(c).cast("string"))).alias(f"v{i}") for i, c in enumerate(cols)]
     names = list(cols)
     for name, members in tuples.items():
         aggs.append(sketch(F.to_json(F.array(*[F.col(c).cast("string") for c in members]))).alias(f"v{len(names)}"))

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from starloom.operators import checks, dedup, temporal
 from starloom.operators.common import count_rows, side_by_side, union_all
 from starloom.plans.star import Star
-from starloom.sources.warehouse import publish
+from starloom.sources.warehouse import publish, published_tables
 
 ORIGINAL_FLAG = "original_posting"
+# Manifest entry: ids and days of the postings that repairs have removed.
+REMOVED = "_removed_postings"
 
 
 def identity(star: Star) -> list[str]:
@@ -56,10 +58,7 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
     spark = star.fact.sparkSession
     model = star.model
     f = model.fact
-    # Checks of the star as loaded run while the repair is written; a broken
-    # load raises before anything is published.
-    pool = ThreadPoolExecutor(max_workers=1)
-    loaded_check = pool.submit(checks.enforce_contract, star.tables, model)
+    checks.enforce_contract(star.tables, model)
 
     build_id = uuid.uuid4().hex
     folder = f"{star.root.rstrip('/')}/repairs/{build_id}"
@@ -76,9 +75,11 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
             done.result()
     repaired = star.with_tables(paths)
     checks.enforce_contract(repaired.tables, model, only={f.table, model.bridge.table})
-    loaded_check.result()
-    pool.shutdown()
-    publish(spark, star.root, repaired.paths, build_id)
+    # Later loads skip what was removed here, and go on from the same keys and progress.
+    removed = f"{folder}/removed_postings"
+    star.fact.join(surplus, f.key, "left_semi").select(f.business_key, f.date_key).write.parquet(removed)
+    before = published_tables(spark, star.root).get(REMOVED, [])
+    publish(spark, star.root, {**repaired.paths, REMOVED: [*before, removed]}, build_id, keep_marks=True)
 
     counts = side_by_side({
         "facts_before": count_rows(star.fact),

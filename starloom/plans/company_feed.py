@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import changes
 from starloom.session import scratch_scope
-from starloom.sources.warehouse import publish, published_tables, read_table
+from starloom.sources.warehouse import is_published, publish, published_tables, read_table
 
 COMPANY_COLUMNS = ["name", "link", "link_google", "thumbnail"]
 HISTORY_ATTRIBUTES = {
@@ -28,11 +28,7 @@ HISTORY = "company_history"
 
 
 def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        paths = published_tables(spark, root)
-    except Exception:
-        return None
-    path = paths.get(table)
+    path = published_tables(spark, root).get(table) if is_published(spark, root) else None
     return read_table(spark, path) if path else None
 
 
@@ -43,7 +39,7 @@ def _write_version(spark: SparkSession, root: str, table: str, df: DataFrame,
     df.write.parquet(path)
     tables = {table: path}
     tables.update({name: f"{path}/{value}" for name, value in (marks or {}).items()})
-    publish(spark, root, tables, version_id)
+    publish(spark, root, tables, version_id, keep_marks=True)
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,6 @@ only a clean build is published (see :mod:`starloom.sources.warehouse`).
 from __future__ import annotations
 
 import contextvars
-import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +25,7 @@ from starloom.operators.dimensions import calendar_dimension, conform_dimension,
 from starloom.operators.facts import build_bridge, build_fact
 from starloom.operators.keys import max_key
 from starloom.session import new_work_dir, scratch_scope
-from starloom.sources.tables import read_sources
+from starloom.sources.tables import read_sources, source_version
 from starloom.sources.warehouse import load_table, publish, published_tables, read_tables, warehouse_schemas
 
 
@@ -163,14 +162,14 @@ _LOCK = threading.Lock()
 
 
 def _cache_key(spark: SparkSession, source_dir: str, *options) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(source_dir)) + tuple(options)
+    return (spark.sparkContext.applicationId, source_version(spark, source_dir)) + tuple(options)
 
 
 def loaded_star(spark: SparkSession, source_dir: str, end_mode: str = "day", null_dates: str = "drop") -> Star:
     """The star built from the raw tables of ``source_dir`` (before any repair).
 
-    Built and published once per application under the shared folder, then
-    reused.
+    Built and published under the shared folder, then reused by the same
+    application while the files of the raw tables stay the same.
     """
     key = _cache_key(spark, source_dir, "loaded", end_mode, null_dates)
     with _LOCK:

@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         # A local session runs every task in this process, so a fresh local folder is shared by all of them.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
         return sc.getCheckpointDir().rstrip("/")

@@ -80,6 +80,17 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def source_version(spark: SparkSession, source_dir: str) -> tuple:
+    """Name, size and time of every file of the source tables; it changes when a table does."""
+    found = []
+    for table in SOURCE_SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))
+
+
 def scan_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table in full, with its declared schema when one is given."""
     reader = spark.read

@@ -77,12 +77,18 @@ def as_list(paths: str | list[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, str | list[str]], build_id: str | None = None) -> str:
+def publish(spark: SparkSession, root: str, tables: dict[str, str | list[str]], build_id: str | None = None,
+            keep_marks: bool = False) -> str:
     """Make ``tables`` (name -> folder or folders) the current warehouse under ``root`` in one step.
 
     A table may consist of several folders, e.g. an initial load and the
-    increments appended after it; readers read them together.
+    increments appended after it; readers read them together.  Names that start
+    with ``_`` are marks, such as the progress of a load; with ``keep_marks``
+    those of the build before stay unless ``tables`` has new ones.
     """
+    if keep_marks and is_published(spark, root):
+        marks = {name: paths for name, paths in published_tables(spark, root).items() if name.startswith("_")}
+        tables = marks | tables
     build_id = build_id or uuid.uuid4().hex
     stamp = time.time_ns()
     rows = [(name, path, build_id, stamp) for name, paths in tables.items() for path in as_list(paths)]
@@ -93,15 +99,26 @@ def publish(spark: SparkSession, root: str, tables: dict[str, str | list[str]],
     return build_id
 
 
+def _newest_manifest(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed manifest; None if there is none, while errors of the file system are raised."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{MANIFESTS}/*/part-*")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    # Folder names begin with the time of publishing.
+    return max((str(f.getPath().getParent()) for f in files or []), default=None)
+
+
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether anything was ever published under ``root``."""
+    return _newest_manifest(spark, root) is not None
+
+
 def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """Name -> folders of the newest published build under ``root``."""
-    manifests = spark.read.schema(
-        "table_name string, path string, build_id string, published_at long"
-    ).json(f"{root.rstrip('/')}/{MANIFESTS}/*")
-    latest = manifests.agg(F.max_by("build_id", "published_at").alias("b"))
-    rows = manifests.join(latest, manifests.build_id == latest.b).select("table_name", "path").collect()
-    if not rows:
+    newest = _newest_manifest(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"no published warehouse under {root}")
+    rows = spark.read.schema("table_name string, path string, build_id string, published_at long").json(newest).select(
+        "table_name", "path").collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.table_name, []).append(r.path)

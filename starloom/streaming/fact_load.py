@@ -21,17 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.incremental import append_increment
 from starloom.plans.star import build_warehouse, open_warehouse
+from starloom.sources.warehouse import is_published
 from starloom.streaming.feeds import BATCH_MARK, last_published_batch
 
 
 def ensure_star(spark: SparkSession, sources: dict[str, DataFrame], root: str):
     """The published star under ``root``; an empty one (calendar and master lists only) the first time."""
-    try:
+    if is_published(spark, root):
         return open_warehouse(spark, root)
-    except Exception:
-        empty = dict(sources)
-        empty["job_postings"] = sources["job_postings"].where(F.lit(False))
-        return build_warehouse(spark, empty, root)
+    empty = dict(sources)
+    empty["job_postings"] = sources["job_postings"].where(F.lit(False))
+    return build_warehouse(spark, empty, root)
 
 
 def start_fact_stream(spark: SparkSession, feed: DataFrame, sources: dict[str, DataFrame], root: str,

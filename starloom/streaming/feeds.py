@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.sources.warehouse import published_tables
+from starloom.sources.warehouse import is_published, published_tables
 
 BATCH_MARK = "_batch"
 
@@ -32,10 +32,7 @@ def read_feed(spark: SparkSession, location: str, schema: T.StructType, files_pe
 
 def last_published_batch(spark: SparkSession, root: str) -> int:
     """The id of the last micro-batch whose result is published under ``root``, or -1."""
-    try:
-        marks = published_tables(spark, root).get(BATCH_MARK)
-    except Exception:
-        return -1
+    marks = published_tables(spark, root).get(BATCH_MARK) if is_published(spark, root) else None
     if not marks:
         return -1
     return int(marks[0].rsplit("/", 1)[-1])

@@ -114,3 +114,48 @@ def test_incremental_load_restarts_without_change(spark, request, which):
     assert normal_rows(again.fact.select("job_id", "date_key").collect()) == normal_rows(batch.collect())
     keys = sorted(r.job_key for r in again.fact.collect())
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_daily_volume_does_not_depend_on_file_order(spark, tiny_dir, tmp_path):
+    landing = tmp_path / "feed" / "job_postings.parquet"
+    pieces = split_feed(tiny_dir, "job_postings", "ingested_at", 4, landing)
+    root = new_work_dir(spark, "test-stream-shuffled")
+    location = feeds.feed_location(str(tmp_path / "feed"), "job_postings")
+    checkpoint = new_work_dir(spark, "test-stream-shuffled-ck")
+    for names in ([3], [0], [2, 1]):
+        deliver(pieces, landing, names)
+        run(daily_volume.start_daily_volume_stream(
+            spark, feeds.read_feed(spark, location, SOURCE_SCHEMAS["job_postings"]), root, checkpoint))
+    got = daily_volume.current_counts(spark, root).select("posted_date", "postings", "late_postings").collect()
+    _, expected = duck_rows(tiny_dir, oracles.reference_sql("streaming_daily_volume"))
+    assert normal_rows(got) == normal_rows(expected)
+
+
+def test_loads_after_a_repair_keep_removed_postings_out(spark, tiny_dir):
+    import datetime as dt
+
+    from starloom.operators.checks import ContractViolation
+    from starloom.plans.audit import audit_and_repair
+
+    root = new_work_dir(spark, "test-repair-load")
+    sources = read_sources(spark, tiny_dir)
+    postings = sources["job_postings"]
+    until = lambda day: sources | {"job_postings": postings.where(F.col("ingested_at") < F.lit(day).cast("timestamp_ntz"))}
+    incremental.incremental_load(spark, until("2023-08-01"), root, dt.datetime(2023, 5, 1))
+    star = open_warehouse(spark, root)
+    highest, before = star.fact.agg(F.max("job_key")).first()[0], {r.job_id for r in star.fact.select("job_id").collect()}
+    repaired, _, _ = audit_and_repair(star)
+    removed = before - {r.job_id for r in repaired.fact.select("job_id").collect()}
+    assert removed
+    after = incremental.incremental_load(spark, sources, root, dt.datetime(2023, 5, 1))
+    facts = after.fact.collect()
+    expected = {r.job_id for r in jobs.fact_postings(spark, tiny_dir).select("job_id").collect()} - removed
+    assert {r.job_id for r in facts} == expected and len(facts) == len(expected)
+    assert all(r.original_posting is not None for r in facts)
+    assert min(r.job_key for r in facts if r.job_id not in before) == highest + 1
+    # An increment that breaks the contract publishes nothing.
+    broken = postings.limit(5).withColumn("company_id", F.lit(None).cast("long")).withColumn("job_id", F.col("job_id") + 10**9).withColumn(
+        "job_posted_date", F.lit("2023-03-03 10:00:00").cast("timestamp_ntz"))
+    with pytest.raises(ContractViolation):
+        incremental.append_increment(after, sources, broken)
+    assert open_warehouse(spark, root).fact.count() == len(facts)
