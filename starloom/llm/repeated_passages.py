@@ -145,8 +145,8 @@ def _by_document(packed: DataFrame, any_other: bool, buckets: int) -> DataFrame:
 
 def _seed_rows(window: int, seed: int, buckets: int):
     def run(batches):
-        for piece in text_slices(batches):
-            words = split_words(piece.column("text"))
+        for piece in text_slices(batches, "body"):
+            words = split_words(piece.column("body"))
             _, _, chosen, at = windows_and_seeds(words.hashes(), words.offsets, window, seed)
             chosen = np.unique(chosen)
             owners = np.searchsorted(words.offsets, chosen, side="right") - 1
@@ -158,8 +158,8 @@ def _seed_rows(window: int, seed: int, buckets: int):
 
 def _extended_rows(window: int, seed: int, buckets: int):
     def run(batches):
-        for piece in text_slices(batches):
-            words = split_words(piece.column("text"))
+        for piece in text_slices(batches, "body"):
+            words = split_words(piece.column("body"))
             keys, starts, chosen, _ = windows_and_seeds(words.hashes(), words.offsets, window, seed)
             seeds, places = list_values(piece.column("places"))
             repeated = np.zeros(len(words.codes) + 1, bool)
@@ -175,9 +175,9 @@ def _extended_rows(window: int, seed: int, buckets: int):
 
 def _without_repeats(window: int):
     def run(batches):
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, "body"):
             kept, totals, removed = [], [], []
-            for text, places in zip(piece.column("text"), piece.column("places")):
+            for text, places in zip(piece.column("body"), piece.column("places")):
                 words = (text.as_py() or "").encode().split()
                 totals.append(len(words))
                 if places.is_valid:
@@ -203,11 +203,12 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     grows no faster than any other shuffled partition.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("body"))
     known, unknown = texts.where("id is not null"), texts.where("id is null")
     seeds = _by_document(known.mapInArrow(
         _seed_rows(window_words, seed_words, buckets), _PACKED), any_other=True, buckets=buckets)
-    # Both joins read the same exchange of the texts, so each text is shuffled once.
+    # Both joins read the same exchange of the texts, so each text is shuffled once.  Spark sees that only while the
+    # text has a new name: it drops an alias that changes nothing from one of the two plans.
     repeats = _by_document(known.join(seeds, "id").mapInArrow(
         _extended_rows(window_words, seed_words, buckets), _PACKED), any_other=False, buckets=buckets)
     found = known.join(repeats, "id", "left").unionByName(
