@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import percent_of
+from starloom.operators.quantiles import exact_percentiles
 
 
 def linked_members(bridge: DataFrame, facts: DataFrame, fact_key: str, member_key: str) -> DataFrame:
@@ -35,15 +36,14 @@ def member_median(bridge: DataFrame, facts: DataFrame, members: DataFrame, fact_
                   measure: str, attributes: list[str], count_name: str, median_name: str) -> DataFrame:
     """Exact interpolated median of a fact measure over the facts linked to each member.
 
-    Facts without the measure are left out.  The exact percentile keeps one
-    counter per distinct value of a member's facts, never the rows themselves.
+    Facts without the measure are left out.
     """
     valued = facts.where(F.col(measure).isNotNull()).select(fact_key, measure)
     links = bridge.select(fact_key, member_key).join(valued, fact_key, "inner")
-    stats = links.groupBy(member_key).agg(
-        F.count(F.lit(1)).alias(count_name), F.percentile(F.col(measure).cast("double"), 0.5).alias(median_name))
+    counts = links.groupBy(member_key, measure).agg(F.count(F.lit(1)).alias("__w"))
+    stats = exact_percentiles(counts, member_key, measure, "__w", [0.5])
     return stats.join(members.select(member_key, *attributes), member_key, "inner").select(
-        member_key, *attributes, count_name, median_name)
+        member_key, *attributes, F.col("__n").alias(count_name), F.col("__q")[0].alias(median_name))
 
 
 def member_pairs(bridge: DataFrame, facts: DataFrame, fact_key: str, member_key: str,

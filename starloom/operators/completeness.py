@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import percent_of, round_half_away_int, round_half_even_int
+from starloom.operators.quantiles import exact_percentiles
 
 
 def _completeness_aggs(measures: dict[str, str]) -> list:
@@ -52,20 +53,20 @@ def value_range_report(fact: DataFrame, dim: DataFrame, key: str, by: str, prima
 
     min and max of ``primary`` round half away from zero; the exact median
     and the p95 - p05 spread are computed in double and round half to even;
-    ``secondary``'s extremes stay unrounded.  Exact percentiles keep one
-    counter per distinct value of a group, not one per row.
+    ``secondary``'s extremes stay unrounded.  Facts are counted per dimension
+    key and value first; only those counts meet the dimension.
     """
     p = F.col(primary)
-    facts = fact.select(key, primary, secondary).join(dim.select(key, by), key, "inner")
-    stats = facts.groupBy(by).agg(
+    per_value = fact.groupBy(key, primary).agg(
+        F.count(F.lit(1)).alias("__w"), F.min(secondary).alias("__hmin"), F.max(secondary).alias("__hmax"))
+    values = per_value.join(dim.select(key, by), key, "inner")
+    stats = values.groupBy(by).agg(
         F.min(p).alias("__min"),
         F.max(p).alias("__max"),
-        F.percentile(p.cast("double"), [0.05, 0.5, 0.95]).alias("__q"),
-        F.min(secondary).alias("__hmin"),
-        F.max(secondary).alias("__hmax"),
-        F.count(F.lit(1)).alias(count_name),
-        F.count(p).alias("__n"),
-    ).where(F.col("__n") > 0)
+        F.min("__hmin").alias("__hmin"),
+        F.max("__hmax").alias("__hmax"),
+        F.sum("__w").alias(count_name),
+    ).join(exact_percentiles(values, by, primary, "__w", [0.05, 0.5, 0.95]), by)
     return stats.select(
         by,
         round_half_away_int(F.col("__min")).alias(f"min_{primary_label(primary)}"),

@@ -74,16 +74,20 @@ def column_extent(df: DataFrame, col: str) -> DataFrame:
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """``table_name, column_name, metric, value``: rows, and NULLs and distinct values per column."""
-    aggs = [F.count(F.lit(1)).alias("v_rows")]
-    entries = [("*", "rows", "v_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-        entries.append((c, "nulls", f"n{i}"))
-        entries.append((c, "distinct", f"d{i}"))
-    stack = ", ".join(f"'{c}', '{m}', {v}" for c, m, v in entries)
-    return df.agg(*aggs).selectExpr(f"stack({len(entries)}, {stack}) as (column_name, metric, value)").select(
+    """``table_name, column_name, metric, value``: rows, and NULLs and distinct values per column.
+
+    Each column is grouped by itself: Parquet reads the same bytes as in one
+    pass, and no row is copied per column.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("*").alias("column_name"), F.lit("rows").alias("metric"), "value")]
+    for c in df.columns:
+        per_value = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        both = per_value.agg(F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                             F.count("v").alias("distinct_values"))
+        parts.append(both.selectExpr("stack(2, 'nulls', nulls, 'distinct', distinct_values) as (metric, value)").select(
+            F.lit(c).alias("column_name"), "metric", "value"))
+    return union_all(parts).select(
         F.lit(table_name).alias("table_name"), "column_name", "metric", F.col("value").cast("long"))
 
 

@@ -18,6 +18,7 @@ from starloom.model import job_postings_model
 from starloom.operators import bridge_analysis, checks, completeness, dedup, facts, matching, profile, temporal
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
+from starloom.operators.quantiles import exact_percentiles
 from starloom.plans import audit, company_feed, incremental
 from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
 from starloom.session import new_work_dir
@@ -537,11 +538,11 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """A first load of the postings that arrived before the cutoff, then one increment of the rest."""
     root = new_work_dir(spark, "incremental")
     sources = read_sources(spark, source_dir)
-    initial = incremental.incremental_load(spark, sources, root, INCREMENT_CUTOFF)
-    first_keys = incremental.initial_fact(initial)
-    return initial.fact.join(first_keys, "job_key", "left").select(
-        "job_id", "job_key", "date_key",
-        F.when(F.col("__initial"), F.lit("initial")).otherwise(F.lit("increment")).alias("loaded_in"))
+    star = incremental.incremental_load(spark, sources, root, INCREMENT_CUTOFF)
+    # Increments number their facts after those of the first load.
+    first_load = F.col("job_key") <= incremental.first_load_max_key(star)
+    return star.fact.select("job_id", "job_key", "date_key",
+                            F.when(first_load, "initial").otherwise("increment").alias("loaded_in"))
 
 
 # ---------------------------------------------------------------- streaming loads
@@ -599,11 +600,13 @@ def clustered_fact_write(spark: SparkSession, source_dir: str) -> DataFrame:
 def salary_by_title(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median yearly pay of original postings per short title, with the number of paid postings."""
     star = repaired_star(spark, source_dir)
-    paid = original_postings(star).where(F.col("salary_year_avg").isNotNull())
-    stats = paid.join(star["job_title_dim"].select("job_title_key", "job_title_short"), "job_title_key").groupBy(
-        "job_title_short").agg(F.count(F.lit(1)).alias("paid_postings"),
-                               F.percentile(F.col("salary_year_avg").cast("double"), 0.5).alias("median_salary_year"))
-    return stats.orderBy(F.desc("median_salary_year"), "job_title_short")
+    paid = original_postings(star).where(F.col("salary_year_avg").isNotNull()).groupBy(
+        "job_title_key", "salary_year_avg").agg(F.count(F.lit(1)).alias("__w"))
+    values = paid.join(star["job_title_dim"].select("job_title_key", "job_title_short"), "job_title_key")
+    stats = exact_percentiles(values, "job_title_short", "salary_year_avg", "__w", [0.5])
+    return stats.select("job_title_short", F.col("__n").alias("paid_postings"),
+                        F.col("__q")[0].alias("median_salary_year")).orderBy(
+        F.desc("median_salary_year"), "job_title_short")
 
 
 def skill_type_demand(spark: SparkSession, source_dir: str) -> DataFrame:
