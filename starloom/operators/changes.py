@@ -86,6 +86,27 @@ def start_history(base: DataFrame, key: str, attributes: dict[str, str], out_key
     )
 
 
+def rewind_for_late_changes(history: DataFrame, changes: DataFrame, applied: DataFrame, key: str, out_key: str,
+                            ts: str = "updated_at",
+                            valid_from: dt.datetime = HISTORY_START) -> tuple[DataFrame, DataFrame]:
+    """Make room for changes that arrive after newer ones of the same member.
+
+    ``applied`` holds all changes merged before.  Members with a late change
+    go back to the version they had at ``valid_from``, if any, and all of
+    their changes are to be merged again.  Returns the history and the changes
+    to merge into it; replayed changes are not late.
+    """
+    newest = applied.groupBy(key).agg(F.max(ts).alias("__newest"))
+    late = changes.join(newest, key).where(F.col(ts) < F.col("__newest")).join(
+        applied.select(key, ts), [key, ts], "left_anti").select(key).distinct()
+    late_members = late.withColumnRenamed(key, out_key)
+    first = history.join(late_members, out_key, "left_semi").where(
+        F.col("valid_from") == F.lit(valid_from.isoformat(sep=" ")).cast("timestamp_ntz"))
+    reopened = first.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn("is_current", F.lit(True))
+    kept = history.join(late_members, out_key, "left_anti").unionByName(reopened)
+    return kept, changes.unionByName(applied.join(late, key, "left_semi"))
+
+
 def merge_history(history: DataFrame, changes: DataFrame, key: str, attributes: dict[str, str], out_key: str,
                   ts: str = "updated_at", deleted: str = DELETED, default: str = UNKNOWN) -> DataFrame:
     """Apply a batch of changes, in time order, to a type-2 history.
@@ -94,8 +115,9 @@ def merge_history(history: DataFrame, changes: DataFrame, key: str, attributes:
     it at the change's instant and opens a new version; an equal change does
     nothing.  A removal closes the open version and opens none; a later change
     opens a new one.  Versions of members without changes are untouched, and
-    changes not newer than a member's history are already in it and are
-    skipped, so merging the same batch twice changes nothing.
+    changes not newer than a member's history are skipped, so merging the same
+    batch twice changes nothing (for changes that arrive late, see
+    :func:`rewind_for_late_changes`).
 
     Each member's changes are put in time order with the bucketed operators of
     :mod:`starloom.operators.sequences`, so a member with a third of all

@@ -25,6 +25,7 @@ HISTORY_ATTRIBUTES = {
 }
 STATE = "company_state"
 HISTORY = "company_history"
+APPLIED = "applied_changes"
 
 
 def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -64,10 +65,24 @@ def upsert_companies(spark: SparkSession, companies: DataFrame, updates: DataFra
 
 
 def company_history(spark: SparkSession, companies: DataFrame, updates: DataFrame, root: str) -> DataFrame:
-    """Merge ``updates`` into the type-2 company history kept under ``root``."""
+    """Merge ``updates`` into the type-2 company history kept under ``root``.
+
+    The merged changes are kept beside the history, so that batches may arrive
+    in any order: a company with a late change has its history merged anew.
+    """
     history = _current(spark, root, HISTORY)
+    applied = published_tables(spark, root).get(APPLIED, []) if history is not None else []
+    updates = updates.select("company_id", "updated_at", changes.DELETED, *COMPANY_COLUMNS).distinct()
+    merging = updates
     if history is None:
         history = changes.start_history(companies, "company_id", HISTORY_ATTRIBUTES, "company_key")
+    if applied:
+        history, merging = changes.rewind_for_late_changes(
+            history, updates, read_table(spark, applied), "company_id", "company_key")
+    version_id = uuid.uuid4().hex
+    log, path = f"{root.rstrip('/')}/{APPLIED}/{version_id}", f"{root.rstrip('/')}/{HISTORY}/{version_id}"
+    updates.write.parquet(log)
     with scratch_scope(spark):
-        merged = changes.merge_history(history, updates, "company_id", HISTORY_ATTRIBUTES, "company_key")
-        return _write_version(spark, root, HISTORY, merged)
+        changes.merge_history(history, merging, "company_id", HISTORY_ATTRIBUTES, "company_key").write.parquet(path)
+    publish(spark, root, {HISTORY: path, APPLIED: [*applied, log]}, version_id, keep_marks=True)
+    return spark.read.parquet(path)

@@ -149,6 +149,21 @@ def test_upsert_rerun_and_batches(spark, tmp_path):
     assert names == {1: "A3", 3: "C"}
 
 
+def test_history_is_the_same_in_any_order_of_arrival(spark, tiny_dir, tmp_path):
+    """The newer half first, then the older half, then a replay of both give the history of all changes at once."""
+    from starloom.plans import company_feed
+    from starloom.sources.tables import read_source
+
+    companies, updates = read_source(spark, tiny_dir, "companies"), read_source(spark, tiny_dir, "company_updates")
+    times = sorted(r.updated_at for r in updates.select("updated_at").collect())
+    newer = updates.updated_at >= times[len(times) // 2]
+    root = str(tmp_path / "history")
+    for batch in (updates.where(newer), updates.where(~newer), updates):
+        got = company_feed.company_history(spark, companies, batch, root)
+    columns = ["company_key", "version", *company_feed.HISTORY_ATTRIBUTES, "valid_from", "valid_to", "is_current"]
+    assert normal_rows(got.select(*columns).collect()) == normal_rows(expected_history(tiny_dir))
+
+
 def test_history_of_a_hot_company_across_buckets(spark):
     """Many changes of one company, cut into several range buckets, give the sequential history."""
     from starloom.operators import changes
