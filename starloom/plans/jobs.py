@@ -552,10 +552,10 @@ def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact loaded batch by batch from the posting feed, exactly once per posting."""
     root = new_work_dir(spark, "stream-fact")
     feed = feeds.read_feed(spark, feeds.feed_location(source_dir, "job_postings"), SOURCE_SCHEMAS["job_postings"])
-    query = fact_load.start_fact_stream(spark, feed, read_sources(spark, source_dir), root,
-                                        new_work_dir(spark, "stream-fact-checkpoint"))
+    sources = read_sources(spark, source_dir)
+    query = fact_load.start_fact_stream(spark, feed, sources, root, new_work_dir(spark, "stream-fact-checkpoint"))
     query.awaitTermination()
-    return open_warehouse(spark, root).fact.select(*fact_columns(MODEL))
+    return incremental.load_links(open_warehouse(spark, root), sources).fact.select(*fact_columns(MODEL))
 
 
 def streaming_company_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

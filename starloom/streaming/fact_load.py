@@ -2,9 +2,10 @@
 
 Every micro-batch is appended to the published star as an increment (see
 :mod:`starloom.plans.incremental`): new dimension members first, then the new
-facts after the existing keys, then their bridge rows, all published in one
-manifest together with the batch id.  Exactly once across replays and
-restarts:
+facts after the existing keys, published in one manifest together with the
+batch id.  Skill links have no arrival time, so a batch does not read them;
+:func:`starloom.plans.incremental.load_links` adds the links of all new facts
+in one pass, as often as wanted.  Exactly once across replays and restarts:
 
 * a posting whose id the fact already holds is skipped, so a replayed row or a
   batch reprocessed after a crash never adds a second row;
@@ -46,8 +47,13 @@ def start_fact_stream(spark: SparkSession, feed: DataFrame, sources: dict[str, D
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_published_batch(spark, root):
             return
-        star = open_warehouse(spark, root)
-        append_increment(star, sources, batch, marks={BATCH_MARK: str(batch_id)})
+        # Dimensions and fact all read the batch: keep it, so that its files are read once.
+        batch.persist()
+        try:
+            append_increment(open_warehouse(spark, root), sources, batch, marks={BATCH_MARK: str(batch_id)},
+                             with_links=False)
+        finally:
+            batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import incremental, jobs, oracles
+from starloom.plans.incremental import load_links
 from starloom.plans.star import open_warehouse
 from starloom.session import new_work_dir
 from starloom.sources.tables import SOURCE_SCHEMAS, read_sources
@@ -46,12 +47,19 @@ def test_fact_stream_with_restart_and_replay(spark, tiny_dir, tmp_path):
     deliver(pieces, landing, [0, 1])
     run(fact_load.start_fact_stream(spark, feeds.read_feed(spark, location, SOURCE_SCHEMAS["job_postings"]),
                                     sources, root, checkpoint))
+    load_links(open_warehouse(spark, root), sources)
     deliver(pieces, landing, [2, 3])
     pq.write_table(pieces[1], landing / "part-replay.parquet")
     run(fact_load.start_fact_stream(spark, feeds.read_feed(spark, location, SOURCE_SCHEMAS["job_postings"]),
                                     sources, root, checkpoint))
-    star = open_warehouse(spark, root)
+    star = load_links(load_links(open_warehouse(spark, root), sources), sources)
     fact = star.fact
+    # Links loaded in two later passes are those of a load at once, each with its own key.
+    at_once = jobs.skills_bridge(spark, tiny_dir).join(jobs.fact_postings(spark, tiny_dir), "job_key")
+    linked = star.bridge.join(fact, "job_key")
+    assert normal_rows(linked.select("job_id", "skill_key").collect()) == normal_rows(
+        at_once.select("job_id", "skill_key").collect())
+    assert star.bridge.select("skills_job_key").distinct().count() == star.bridge.count()
     assert fact.count() == fact.select("job_id").distinct().count() == fact.select("job_key").distinct().count()
     cols = ["job_id", "company_key", "date_key", "salary_year_avg", "salary_hour_avg"]
     batch = jobs.fact_postings(spark, tiny_dir).select(*cols)
