@@ -42,6 +42,8 @@ LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "ο": "o", "α": "a", "ν": "v", "ρ": "p", "ι": "i", "κ": "k",
+    # Letters that a search without regard to case takes for i, s and k.
+    "ı": "i", "İ": "I", "ſ": "s", "\u212a": "K",
     "\u2024": ".", "\u3002": ".", "\u2010": "-", "\u2011": "-", "\u2013": "-",
     # Characters without width, and spaces that do not break.
     "\u200b": "", "\u200c": "", "\u200d": "", "\u2060": "", "\ufeff": "", "\u00ad": "", "\u00a0": " ", "\u202f": " ",
@@ -54,13 +56,16 @@ DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 _DIGIT_NAME = f"(?:{'|'.join(DIGIT_NAMES)}|oh)"
 _SPELLED = re.compile(rf"\b{_DIGIT_NAME}(?:[ ,-]+(?:{_DIGIT_NAME}|[0-9]))*\b", re.I)
 _BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
-_AT = re.compile(_BRACKETED.format("at") + r"|(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?:\.| dot |\s*[\[({<]\s*dot))", re.I)
+# A bare "at" counts before a domain, not before a number ("at 9.30") or a web address.
+_AT = re.compile(_BRACKETED.format("at") + r"|(?<=[A-Za-z0-9]) at (?!www\.|[0-9]+\.[0-9])"
+                 r"(?=[A-Za-z0-9-]+(?:\.| dot |\s*[\[({<]\s*dot))", re.I)
 _DOT = re.compile(_BRACKETED.format("dot") + r"|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
 
 # Whether a text can hold plain or disguised identifiers at all; both are searched by Arrow, a batch at a time.
+# The second one must match wherever a transducer can reveal something; Arrow's \s and \b know ASCII only, so it has neither.
 _PLAIN_HINT = r"[@0-9]"
-_DISGUISE_HINT = (rf"[{''.join(re.escape(c) for c in LOOKALIKES)}]|(?i:[\[({{<]\s*(?:at|dot)\s*[\])}}>]"
-                  rf"| dot |\b{_DIGIT_NAME}[ ,-]+{_DIGIT_NAME}[ ,-]+{_DIGIT_NAME}\b)")
+_DISGUISE_HINT = (rf"[{''.join(re.escape(c) for c in LOOKALIKES)}]|(?i:[\[({{<][^a-z0-9]*(?:at|dot)[^a-z0-9]*[\])}}>]"
+                  rf"| dot | at [a-z0-9-]+\.[a-z0-9-]|{_DIGIT_NAME}(?:[ ,-]+(?:{_DIGIT_NAME}|[0-9])){{2}})")
 
 
 def _passes_luhn(digits: str) -> bool:

@@ -198,6 +198,29 @@ def test_personal_data_is_found_at_its_source_place(text, expected):
     assert {k: v for k, v in found.items() if v} == expected
 
 
+# Made-up texts, each with the identifiers in it and what is left when these are masked.
+DISGUISED = [
+    ("write to jane at example.com", ["jane at example.com"], "write to [EMAIL]"),
+    ("write to jane at example dot com", ["jane at example dot com"], "write to [EMAIL]"),
+    ("jane (at) example.com", ["jane (at) example.com"], "[EMAIL]"),
+    ("jane [\u2003at\u2003] example.com", ["jane [\u2003at\u2003] example.com"], "[EMAIL]"),
+    ("ｊane＠example.com", ["ｊane＠example.com"], "[EMAIL]"),
+    ("ring +five 5 five 0 one 2 three 4 now", ["+five 5 five 0 one 2 three 4"], "ring [PHONE] now"),
+    ("ring +fıve fıve five oh one two ſix four", ["+fıve fıve five oh one two ſix four"], "ring [PHONE]"),
+    ("opens at 9.30, see us at www.example.com", [], "opens at 9.30, see us at www.example.com"),
+]
+
+
+def test_disguised_identifiers_are_reported_and_masked(spark):
+    table = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(DISGUISED)], "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table).collect()}
+    for i, (text, identifiers, left) in enumerate(DISGUISED):
+        spans = [span.split(":") for span in found[i].spans.split(",") if span]
+        assert [text[int(a):int(b)] for _, a, b in spans] == identifiers
+        assert masked[i] == left
+
+
 def test_masking_keeps_rows_and_columns(documents, rows):
     masked = personal_data.mask_personal_data(documents)
     assert masked.schema == documents.schema
