@@ -141,12 +141,15 @@ def undisguise(text: str) -> Traced:
 
 
 def disguised_spans(text: str, plain: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int]]]:
-    """Spans that only the plain form of the text reveals, none of which meets a plain span of its kind."""
+    """Spans that only the plain form of the text reveals.
+
+    The plain search may have found a fragment of one of them; a span inside a plain span of its kind is left out.
+    """
     traced = undisguise(text)
     found = {}
     for kind, spans in plain_spans(traced.text).items():
         source = [(int(traced.starts[a]), int(traced.ends[b - 1])) for a, b in spans]
-        found[kind] = [(a, b) for a, b in source if all(b <= start or a >= end for start, end in plain[kind])]
+        found[kind] = [(a, b) for a, b in source if not any(start <= a and b <= end for start, end in plain[kind])]
     return found
 
 
@@ -154,6 +157,15 @@ def _joined(spans: dict[str, list[tuple[int, int]]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind in KINDS for start, end in sorted(spans[kind]))
 
 
+def _count(spans: list[tuple[int, int]]) -> int:
+    """Number of identifiers: spans that overlap belong to one."""
+    count, at = 0, 0
+    for start, end in sorted(spans):
+        count += start >= at
+        at = max(at, end)
+    return count
+
+
 def _all_spans(texts: pa.Array):
     """For every text its plain and its further spans; None for a text that can hold neither."""
     texts = pc.fill_null(texts, "")
@@ -169,7 +181,10 @@ def _all_spans(texts: pa.Array):
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: its id, ``plain`` and ``spans``, which lists all spans as ``kind:start:end``, and counts by kind."""
+    """Per document: its id, ``plain`` and ``spans``, which lists all spans as ``kind:start:end``, and counts by kind.
+
+    An address of which the plain search finds a fragment is listed with both spans and counted once.
+    """
 
     def run(batches):
         none = {kind: [] for kind in KINDS}
@@ -180,7 +195,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
                 every = {kind: base[kind] + more[kind] for kind in KINDS}
                 plain.append(_joined(base))
                 spans.append(_joined(every))
-                counts.append([len(every[kind]) for kind in KINDS])
+                counts.append([_count(every[kind]) for kind in KINDS])
             counts = np.array(counts, np.int64).reshape(-1, len(KINDS))
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), *(pa.array(c) for c in counts.T), pa.array(plain), pa.array(spans)],

@@ -221,6 +221,22 @@ def test_disguised_identifiers_are_reported_and_masked(spark):
         assert masked[i] == left
 
 
+@pytest.mark.parametrize("text, kind, left", [
+    # Made-up identifiers with one look-alike or hidden character, so that the plain search finds a part of them.
+    ("to first.l\u0430st@example.com now", "email", "to [EMAIL] now"),
+    ("to jane@example.c\u043em now", "email", "to [EMAIL] now"),
+    ("to jane@mail.ex\u0430mple.com now", "email", "to [EMAIL] now"),
+    ("ring +49 30 123456\u2011789 now", "phone", "ring [PHONE] now"),
+])
+def test_a_partly_disguised_identifier_is_masked_whole(spark, text, kind, left):
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.find_personal_data(table).first()
+    whole = f"{kind}:{left.index('[')}:{len(text) - len(' now')}"
+    assert whole in found.spans.split(",") and found[f"n_{kind}"] == 1
+    assert set(found.plain.split(",")) <= set(found.spans.split(","))
+    assert personal_data.mask_personal_data(table).first().text == left
+
+
 def test_masking_keeps_rows_and_columns(documents, rows):
     masked = personal_data.mask_personal_data(documents)
     assert masked.schema == documents.schema
