@@ -1,14 +1,17 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped so that every block element leaves one line; what menus,
-footers, adverts, forms, scripts and reader comments hold leaves empty lines.
-Text lengths are summed over a window that slides down the lines.  Where the
-sum rises out of the empty stretches the text surges, where it falls back it
-dives, and the lines in between are the main text.
+Markup is stripped so that every block with text leaves one line, however deep
+it is nested.  Menus, headers, footers and reader comments leave empty lines;
+adverts, forms and the like, which also stand amid a text, leave nothing.  Text
+lengths are summed over a window that slides down the lines.  Where the sum
+rises out of the empty stretches the text surges, where it falls back it dives,
+and the lines in between are the main text.  Short stretches between two long
+ones belong to it, and so does a headline above the first if it has none.
 
 A page that marks its article is read inside the mark alone, where every line
-with text counts.  On other pages a surge must reach a least length, and link
-text adds nothing to it, which keeps lists of links out.
+with text counts.  On other pages a surge must reach a least length, or be the
+highest of a page with little text, and link text adds nothing to it, which
+keeps lists of links out.
 
 Odd input: a NULL or empty page has an empty text.  Unclosed elements end with
 the page.  Repeated rows get equal results.  An empty table gives an empty
@@ -39,22 +42,24 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "strong sub sup time tt u var wbr".split())
 _FURNITURE = frozenset("nav footer aside form button select textarea iframe object menu dialog".split())
 _MARKED = frozenset(("article", "main"))
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|"
+_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|"
                     r"breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|"
                     r"comments?|respond|related|promo)(?![a-z])", re.I)
+# Furniture that stands between a text and the rest of the page, by element or by name.
+_BETWEEN = ("nav", "menu", "header", "footer", "breadcrumb", "sidebar", "comment", "respond")
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
-    """Lines of a page, their text lengths, the lengths without links, and whether an article was marked.
+def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarray, np.ndarray, bool, list[int]]:
+    """Lines of a page, their text lengths, the lengths without links, whether an article was marked, and its headlines.
 
-    Lines of page furniture, or outside a marked article, have no text.
+    Text of page furniture, or outside a marked article, is left out; ``gap`` empty lines stand for a menu and the like.
     """
     page = _HIDDEN.sub(" ", page)
     marked = bool(re.search(r"<(?:article|main)\b", page, re.I))
-    lines, links = [], []
+    lines, links, headlines = [], [], []
     parts: list[str] = []
     linked = at = inside = depth = 0
-    skipped, in_link = "", False
+    skipped, in_link, in_headline = "", False, False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -64,8 +69,12 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
 
     def close_line() -> None:
         nonlocal linked
-        lines.append(" ".join(html.unescape("".join(parts)).split()))
-        links.append(linked)
+        line = " ".join(html.unescape("".join(parts)).split())
+        if line:
+            if in_headline:
+                headlines.append(len(lines))
+            lines.append(line)
+            links.append(linked)
         parts.clear()
         linked = 0
 
@@ -77,6 +86,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
             continue
         if name not in _INLINE:
             close_line()
+            in_headline = name == "h1" and not closing
         if skipped:
             depth += (name == skipped) * (-1 if closing else 1)
             if depth == 0:
@@ -88,30 +98,39 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, bool]:
                 skipped, depth = name, 1
             else:
                 inside = max(0, inside + (-1 if closing else 1))
-        elif not closing and (name in _FURNITURE or name == "header" and not inside or (
-                name not in _INLINE and name not in ("body", "html", "br", "hr", "input") and _NAMED.search(tag.group(3)))):
-            if re.compile(rf"</{name}\s*>", re.I).search(page, at):
+        elif not closing:
+            named = name not in _INLINE and name not in ("body", "html", "br", "hr", "input") and _NAMED.search(tag.group(3))
+            if ((named or name in _FURNITURE or name == "header" and not inside)
+                    and re.compile(rf"</{name}\s*>", re.I).search(page, at)):
                 skipped, depth = name, 1
+                if name.startswith(_BETWEEN) or named and named.group(1).lower().startswith(_BETWEEN):
+                    lines += [""] * gap
+                    links += [0] * gap
     add(page[at:])
     close_line()
-    sizes = np.array([len(line) for line in lines])
-    return lines, sizes, np.maximum(sizes - np.array(links), 0), marked
+    sizes = np.array([len(line) for line in lines], np.int64)
+    return lines, sizes, np.maximum(sizes - np.array(links, np.int64), 0), marked, headlines
 
 
 def main_text(page: str, window: int = WINDOW_LINES, least_surge: int = LEAST_SURGE) -> str:
     """Lines between surge and dive, one per block."""
-    lines, sizes, unlinked, marked = page_lines(page)
+    lines, sizes, unlinked, marked, headlines = page_lines(page, window)
     weights, least = (sizes, 1) if marked else (unlinked, least_surge)
     padded = np.concatenate([np.zeros(window - 1, np.int64), weights, np.zeros(window - 1, np.int64)])
     sums = np.convolve(padded, np.ones(window, np.int64), "valid")
     # Stretches of windows with text; each starts at a surge and ends at a dive.
     filled = np.concatenate([[0], sums > 0, [0]])
     change = np.diff(filled.astype(np.int8))
-    kept = []
-    for start, end in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)):
-        if sums[start:end].max() >= least:
-            kept += [line for line in lines[start:end - window + 1] if line]
-    return "\n".join(kept)
+    stretches = list(zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1) - window + 1))
+    least = min(least, sums.max())
+    main = [i for i, (start, end) in enumerate(stretches) if sums[start:end + window - 1].max() >= least]
+    if not main:
+        return ""
+    kept = stretches[main[0]:main[-1] + 1]
+    if main[0] and not any(at >= kept[0][0] for at in headlines):
+        start, end = stretches[main[0] - 1]
+        kept = [(at, end) for at in headlines if start <= at < end][-1:] + kept
+    return "\n".join(line for start, end in kept for line in lines[start:end] if line)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -9,6 +9,7 @@ from starloom.llm import quality_classifier, toxicity
 from starloom.llm.page_text import extract_text, main_text
 
 LONG = "Plain prose that goes on for a while and then some more, so that the block is long enough to count."
+LINKS = "<ul>" + "<li><a href=x>Elsewhere</a></li>" * 5 + "</ul>"
 
 
 @pytest.mark.parametrize("page, expected", [
@@ -22,6 +23,14 @@ LONG = "Plain prose that goes on for a while and then some more, so that the blo
      f"{LONG} bold"),
     ("<article><p>Text</p><div class=\"ad\">Buy</div><section class=comments><p>me too</p></section><p>More", "Text\nMore"),
     ("<ul>" + "<li><a href=x>A link to some other place</a></li>" * 20 + "</ul>", ""),
+    # Short blocks apart from the long one by nested elements, an advert or a table of contents.
+    (f"<div><div><h1>Title</h1></div></div><div><div><p>{LONG}</p></div></div><div><div><div><p>End.</p></div></div></div>",
+     f"Title\n{LONG}\nEnd."),
+    (f"<div><p>{LONG}</p><div class=ad><p>Buy</p><p>this</p><p>now</p></div><p>End.</p></div>", f"{LONG}\nEnd."),
+    (f"<p>Our site</p><h1>Title</h1><nav><a href=x>Part</a></nav><p>{LONG}</p>" + LINKS + "<p>All rights reserved</p>",
+     f"Title\n{LONG}"),
+    (f"<p>{LONG}</p>{LINKS}<p>Short.</p>{LINKS}<p>{LONG}</p>", f"{LONG}\nShort.\n{LONG}"),
+    ("<div class=menu>Home</div><div><h1>Title</h1></div><div><p>A short note.</p></div>", "Title\nA short note."),
 ])
 def test_main_text(page, expected):
     assert main_text(page or "") == expected
