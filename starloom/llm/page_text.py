@@ -8,10 +8,12 @@ rises out of the empty stretches the text surges, where it falls back it dives,
 and the lines in between are the main text.  Short stretches between two long
 ones belong to it, and so does a headline above the first if it has none.
 
-A page that marks its article is read inside the mark alone, where every line
-with text counts.  On other pages a surge must reach a least length, or be the
-highest of a page with little text, and link text adds nothing to it, which
-keeps lists of links out.
+A surge must reach a least length, or be the highest of a page with little
+text, and link text adds nothing to it, which keeps lists of links out.  Where
+a page marks an article, the marked text is a stretch of its own and weighs
+more, links included; a stretch outside counts if it is long beside the marked
+text.  So a short article is kept, a notice below a long one is not, and a
+story outside all marks is.
 
 Odd input: a NULL or empty page has an empty text.  Unclosed elements end with
 the page.  Repeated rows get equal results.  An empty table gives an empty
@@ -33,6 +35,8 @@ from starloom.sources.tables import table_path
 
 WINDOW_LINES = 3
 LEAST_SURGE = 80
+# How many times more than other text a marked article weighs.
+MARK_WEIGHT = 4
 
 _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -49,32 +53,41 @@ _NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(ads?|adv
 _BETWEEN = ("nav", "menu", "header", "footer", "breadcrumb", "sidebar", "comment", "respond")
 
 
-def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarray, np.ndarray, bool, list[int]]:
-    """Lines of a page, their text lengths, the lengths without links, whether an article was marked, and its headlines.
+def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Lines of a page, their text lengths, the lengths without links, whether they are in a marked article, and the headlines.
 
-    Text of page furniture, or outside a marked article, is left out; ``gap`` empty lines stand for a menu and the like.
+    Text of page furniture is left out; ``gap`` empty lines stand for a menu and the like, and at the ends of an article.
     """
     page = _HIDDEN.sub(" ", page)
-    marked = bool(re.search(r"<(?:article|main)\b", page, re.I))
-    lines, links, headlines = [], [], []
+    lines, links, marks, headlines = [], [], [], []
     parts: list[str] = []
     linked = at = inside = depth = 0
     skipped, in_link, in_headline = "", False, False
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not skipped and (inside or not marked):
+        if text and not skipped:
             parts.append(text)
             linked += len(text) * in_link
 
+    def add_line(line: str, linked: int) -> None:
+        lines.append(line)
+        links.append(linked)
+        marks.append(inside > 0)
+
+    def leave_gap() -> None:
+        for _ in range(gap):
+            add_line("", 0)
+
     def close_line() -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(parts)).split())
         if line:
+            if marks and marks[-1] != (inside > 0):
+                leave_gap()
             if in_headline:
                 headlines.append(len(lines))
-            lines.append(line)
-            links.append(linked)
+            add_line(line, linked)
         parts.clear()
         linked = 0
 
@@ -103,30 +116,34 @@ def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarra
             if ((named or name in _FURNITURE or name == "header" and not inside)
                     and re.compile(rf"</{name}\s*>", re.I).search(page, at)):
                 skipped, depth = name, 1
-                if name.startswith(_BETWEEN) or named and named.group(1).lower().startswith(_BETWEEN):
-                    lines += [""] * gap
-                    links += [0] * gap
+                if not inside and (name.startswith(_BETWEEN) or named and named.group(1).lower().startswith(_BETWEEN)):
+                    leave_gap()
     add(page[at:])
     close_line()
     sizes = np.array([len(line) for line in lines], np.int64)
-    return lines, sizes, np.maximum(sizes - np.array(links, np.int64), 0), marked, headlines
+    return lines, sizes, np.maximum(sizes - np.array(links, np.int64), 0), np.array(marks, bool), headlines
 
 
 def main_text(page: str, window: int = WINDOW_LINES, least_surge: int = LEAST_SURGE) -> str:
     """Lines between surge and dive, one per block."""
-    lines, sizes, unlinked, marked, headlines = page_lines(page, window)
-    weights, least = (sizes, 1) if marked else (unlinked, least_surge)
+    lines, sizes, unlinked, marks, headlines = page_lines(page, window)
+    weights = np.where(marks, sizes * MARK_WEIGHT, unlinked)
     padded = np.concatenate([np.zeros(window - 1, np.int64), weights, np.zeros(window - 1, np.int64)])
     sums = np.convolve(padded, np.ones(window, np.int64), "valid")
     # Stretches of windows with text; each starts at a surge and ends at a dive.
     filled = np.concatenate([[0], sums > 0, [0]])
     change = np.diff(filled.astype(np.int8))
     stretches = list(zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1) - window + 1))
-    least = min(least, sums.max())
-    main = [i for i, (start, end) in enumerate(stretches) if sums[start:end + window - 1].max() >= least]
+    least = min(least_surge, sums.max())
+    marked = sizes[marks].sum()
+    main = [i for i, (start, end) in enumerate(stretches) if sums[start:end + window - 1].max() >= least
+            and (marks[start] or weights[start:end].sum() * MARK_WEIGHT >= marked)]
     if not main:
         return ""
-    kept = stretches[main[0]:main[-1] + 1]
+    # Between two main stretches, text outside the marks of a page that has some is no part of the article.
+    chosen = set(main)
+    kept = [stretch for i, stretch in enumerate(stretches)
+            if i in chosen or main[0] < i < main[-1] and marks[stretch[0]] == marks.any()]
     if main[0] and not any(at >= kept[0][0] for at in headlines):
         start, end = stretches[main[0] - 1]
         kept = [(at, end) for at in headlines if start <= at < end][-1:] + kept

@@ -30,6 +30,12 @@ LINKS = "<ul>" + "<li><a href=x>Elsewhere</a></li>" * 5 + "</ul>"
     (f"<p>Our site</p><h1>Title</h1><nav><a href=x>Part</a></nav><p>{LONG}</p>" + LINKS + "<p>All rights reserved</p>",
      f"Title\n{LONG}"),
     (f"<p>{LONG}</p>{LINKS}<p>Short.</p>{LINKS}<p>{LONG}</p>", f"{LONG}\nShort.\n{LONG}"),
+    # An article mark is a weight: comments do not set it, and a story outside it still counts.
+    (f"<div><p>{LONG}</p><p>End.</p></div><article class='comment-body'><p>Me too</p></article>", f"{LONG}\nEnd."),
+    ("<div>" + f"<p>{LONG}</p>" * 6 + "</div><article><p>Another story, in short.</p></article>",
+     "\n".join([LONG] * 6 + ["Another story, in short."])),
+    ("<p>Our slogan</p><article><p>A short note.</p><nav><a href=x>Part</a></nav><p>End.</p></article>", "A short note.\nEnd."),
+    ("<article>" + f"<p>{LONG}</p>" * 6 + f"</article><p>{LONG}</p>", "\n".join([LONG] * 6)),
     ("<div class=menu>Home</div><div><h1>Title</h1></div><div><p>A short note.</p></div>", "Title\nA short note."),
 ])
 def test_main_text(page, expected):
