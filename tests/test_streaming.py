@@ -124,6 +124,23 @@ def test_incremental_load_restarts_without_change(spark, request, which):
     assert keys == list(range(1, len(keys) + 1))
 
 
+def test_a_posting_that_shares_the_newest_arrival_time_is_loaded_later(spark, tiny_dir):
+    import datetime as dt
+
+    root = new_work_dir(spark, "test-same-arrival")
+    sources = read_sources(spark, tiny_dir)
+    # All postings of the increment arrive at one time; a part of them is delivered after the first run.
+    postings = sources["job_postings"].withColumn("ingested_at", F.least("ingested_at", F.lit("2023-10-01").cast("timestamp_ntz")))
+    late = (F.col("ingested_at") == F.lit("2023-10-01").cast("timestamp_ntz")) & (F.col("job_id") % 3 == 0)
+    load = lambda rows: incremental.incremental_load(spark, sources | {"job_postings": rows}, root, dt.datetime(2023, 9, 1))
+    first = load(postings.where(~late))
+    second = load(postings)
+    expected = {r.job_id for r in jobs.fact_postings(spark, tiny_dir).select("job_id").collect()}
+    loaded = [r.job_id for r in second.fact.select("job_id").collect()]
+    assert first.fact.count() < len(loaded) == len(expected) and set(loaded) == expected
+    assert load(postings).paths == second.paths
+
+
 def test_daily_volume_does_not_depend_on_file_order(spark, tiny_dir, tmp_path):
     landing = tmp_path / "feed" / "job_postings.parquet"
     pieces = split_feed(tiny_dir, "job_postings", "ingested_at", 4, landing)
