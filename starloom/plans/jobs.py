@@ -19,14 +19,14 @@ from starloom.operators import bridge_analysis, checks, completeness, dedup, fac
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
 from starloom.operators.quantiles import exact_percentiles
-from starloom.plans import audit, company_feed, incremental
+from starloom.plans import audit, company_feed, incremental, lookups, monthly_cycle
 from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
 from starloom.session import new_work_dir
 from starloom.sources import layout
 from starloom.sources.tables import POSTING_ATTRIBUTES, SOURCE_SCHEMAS, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
 from starloom.streaming import company_upsert as stream_companies
-from starloom.streaming import daily_volume, fact_load, feeds
+from starloom.streaming import bridge_load, daily_volume, fact_load, feeds
 
 MODEL = job_postings_model()
 SALARY_MEASURES = {"year_salary": "salary_year_avg", "hour_salary": "salary_hour_avg"}
@@ -47,6 +47,16 @@ def repaired_star(spark: SparkSession, source_dir: str) -> Star:
     return star
 
 
+def lookup_star(spark: SparkSession, source_dir: str, repaired: bool = False) -> Star:
+    """The loaded or repaired star in its layout for lookups, written once per application."""
+    label = f"lookups-{'repaired' if repaired else 'loaded'}"
+    star = recall(spark, source_dir, label)
+    if star is None:
+        star = lookups.publish_lookup_layout((repaired_star if repaired else loaded_star)(spark, source_dir))
+        remember(spark, source_dir, label, star)
+    return star
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -278,7 +288,7 @@ def company_density(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_drill_through(spark: SparkSession, source_dir: str, company_key: int = LARGEST_COMPANY) -> DataFrame:
     """Postings of one company with company, title and location attributes."""
-    star = loaded_star(spark, source_dir)
+    star = lookup_star(spark, source_dir)
     joins = [(star["company_dim"], "company_key"), (star["job_title_dim"], "job_title_key"),
              (star["location_dim"], "location_key")]
     cols = ["job_key", "job_id", "company_name", "job_title", "job_title_short", "job_country", "job_location",
@@ -545,6 +555,15 @@ def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
                             F.when(first_load, "initial").otherwise("increment").alias("loaded_in"))
 
 
+def monthly_load_cycle(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The warehouse after its monthly runs: each posting, the month that brought it, its repost flag and skills.
+
+    Given the ``root`` of an earlier run, it loads only the months that have arrived since.
+    """
+    star = monthly_cycle.run_months(spark, read_sources(spark, source_dir), root or new_work_dir(spark, "monthly"))
+    return monthly_cycle.loaded_postings(star)
+
+
 # ---------------------------------------------------------------- streaming loads
 
 
@@ -558,6 +577,18 @@ def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.load_links(open_warehouse(spark, root), sources).fact.select(*fact_columns(MODEL))
 
 
+def streaming_bridge_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The posting-skill bridge loaded with its postings from two feeds that arrive out of step."""
+    root = new_work_dir(spark, "stream-bridge")
+    postings, links = (feeds.read_feed(spark, feeds.feed_location(source_dir, table), SOURCE_SCHEMAS[table])
+                       for table in ("job_postings", "skill_link_feed"))
+    sources = read_sources(spark, source_dir, ["job_postings", "companies", "skills"])
+    query = bridge_load.start_linked_stream(spark, postings, links, sources, root,
+                                            new_work_dir(spark, "stream-bridge-checkpoint"))
+    query.awaitTermination()
+    return bridge_load.current_links(open_warehouse(spark, root))
+
+
 def streaming_company_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company list kept current batch by batch from the change feed."""
     root = new_work_dir(spark, "stream-companies")
@@ -594,6 +625,11 @@ def clustered_fact_write(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("job_key").alias("max_job_key"))
 
 
+def lookup_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the repaired star for lookups by key; what each foreign key's lookups return."""
+    return lookups.lookup_report(lookup_star(spark, source_dir, repaired=True))
+
+
 # ---------------------------------------------------------------- further questions of the star
 
 

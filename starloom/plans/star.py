@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.model import StarModel, job_postings_model
 from starloom.operators.checks import enforce_contract, row_counts
@@ -140,14 +141,15 @@ def build_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: st
     return Star(model, root, paths, tables, maxima)
 
 
-def open_warehouse(spark: SparkSession, root: str, model: StarModel | None = None) -> Star:
-    """The currently published star under ``root``."""
+def open_warehouse(spark: SparkSession, root: str, model: StarModel | None = None,
+                   schemas: dict[str, StructType] | None = None) -> Star:
+    """The currently published star under ``root``; known ``schemas`` save a look into the files."""
     model = model or job_postings_model()
     published = published_tables(spark, root)
     paths = {name: p for name, p in published.items() if not name.startswith("_")}
     maxima = {name[len(MAX_KEY_MARK):]: int(p[0].rsplit("/", 1)[-1])
               for name, p in published.items() if name.startswith(MAX_KEY_MARK)}
-    return Star(model, root, paths, read_tables(spark, paths), maxima)
+    return Star(model, root, paths, read_tables(spark, paths, schemas), maxima)
 
 
 def star_row_counts(star: Star) -> DataFrame:

@@ -36,3 +36,19 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, partition_valu
 def month_of_date_key(date_key: str) -> Column:
     """``yyyymm`` of a ``yyyymmdd`` key."""
     return F.floor(F.col(date_key) / 100).cast("int")
+
+
+def write_crossed(df: DataFrame, path: str, range_key: str, sort_key: str, files: int) -> None:
+    """Write ``df`` to ``files`` files so that lookups by either of two keys read little.
+
+    Each file holds one range of ``range_key``, ordered by ``sort_key``: a
+    lookup by the first reads one file, a lookup by the second one stretch of
+    each.  Small row groups keep these stretches short.
+    """
+    (
+        df.repartitionByRange(files, range_key)
+        .sortWithinPartitions(sort_key, range_key)
+        .write.option("parquet.block.size", 16 << 20)
+        .option("parquet.page.row.count.limit", 5000)
+        .parquet(path)
+    )

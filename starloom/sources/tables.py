@@ -53,6 +53,8 @@ SKILLS = _schema(("skill_id", _L, True), ("skills", _S, True), ("type", _S, True
 
 JOB_SKILLS = _schema(("job_id", _L, True), ("skill_id", _L, True))
 
+SKILL_LINK_FEED = _schema(("job_id", _L, True), ("skill_id", _L, True), ("ingested_at", _TS, True))
+
 COMPANY_UPDATES = _schema(
     ("company_id", _L, True),
     ("name", _S, True),
@@ -68,6 +70,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "companies": COMPANIES,
     "skills": SKILLS,
     "job_skills": JOB_SKILLS,
+    "skill_link_feed": SKILL_LINK_FEED,
     "company_updates": COMPANY_UPDATES,
 }
 

@@ -125,12 +125,14 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return {name: sorted(paths) for name, paths in out.items()}
 
 
-def read_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.parquet(*as_list(paths))
+def read_table(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*as_list(paths))
 
 
-def read_tables(spark: SparkSession, tables: dict[str, str | list[str]]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, paths) for name, paths in tables.items()}
+def read_tables(spark: SparkSession, tables: dict[str, str | list[str]],
+                schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+    return {name: read_table(spark, paths, (schemas or {}).get(name)) for name, paths in tables.items()}
 
 
 def create_warehouse(spark: SparkSession, model: StarModel, location: str, database: str = "warehouse") -> DataFrame:

@@ -17,24 +17,13 @@ in one pass, as often as wanted.  Exactly once across replays and restarts:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.incremental import append_increment
-from starloom.plans.star import build_warehouse, open_warehouse
-from starloom.sources.warehouse import is_published
+from starloom.plans.incremental import append_increment, ensure_star
+from starloom.plans.star import open_warehouse
 from starloom.streaming.feeds import BATCH_MARK, last_published_batch
 
 
-def ensure_star(spark: SparkSession, sources: dict[str, DataFrame], root: str):
-    """The published star under ``root``; an empty one (calendar and master lists only) the first time."""
-    if is_published(spark, root):
-        return open_warehouse(spark, root)
-    empty = dict(sources)
-    empty["job_postings"] = sources["job_postings"].where(F.lit(False))
-    return build_warehouse(spark, empty, root)
-
-
 def start_fact_stream(spark: SparkSession, feed: DataFrame, sources: dict[str, DataFrame], root: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start loading ``feed`` (a streaming DataFrame of raw postings) into the star under ``root``.
