@@ -6,7 +6,12 @@ adverts, forms and the like, which also stand amid a text, leave nothing.  Text
 lengths are summed over a window that slides down the lines.  Where the sum
 rises out of the empty stretches the text surges, where it falls back it dives,
 and the lines in between are the main text.  Short stretches between two long
-ones belong to it, and so does a headline above the first if it has none.
+ones belong to it, and so do a headline above the first if it has none and a short
+paragraph of prose behind the last.
+
+Furniture is known by its element or by its class, id or role.  A name that
+only mentions furniture ("has-sidebar") means nothing, and no element around
+the main article is furniture, whatever its name.
 
 A surge must reach a least length, or be the highest of a page with little
 text, and link text adds nothing to it, which keeps lists of links out.  Where
@@ -46,13 +51,77 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "strong sub sup time tt u var wbr".split())
 _FURNITURE = frozenset("nav footer aside form button select textarea iframe object menu dialog".split())
 _MARKED = frozenset(("article", "main"))
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|"
-                    r"breadcrumbs?|sidebar|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|"
-                    r"comments?|respond|related|promo)(?![a-z])", re.I)
+_UNNAMED = frozenset(("body", "html", "br", "hr", "input"))
+_ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_NAME = re.compile(r"(?<![a-z])(ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|"
+                   r"popup|modal|newsletter|subscribe|share|social|comments?|respond|related|promo)(?![a-z])", re.I)
+# A name that says what a page has, or how it is set, names no furniture: "has-sidebar", "comments-open".
+_STATE = re.compile(r"(?:^|[-_])(?:has|have|with|without|no|is|not|open|opened|closed|on|off|enabled|disabled|active|left|right)(?:$|[-_])", re.I)
+_SENTENCE = re.compile(r"\w\W+\w.*[.!?…][\"'”’»)]*$")
+_LEGAL = re.compile(r"©|\(c\)|copyright|rights reserved", re.I)
 # Furniture that stands between a text and the rest of the page, by element or by name.
 _BETWEEN = ("nav", "menu", "header", "footer", "breadcrumb", "sidebar", "comment", "respond")
 
 
+def _closes(page: str, name: str, at: int) -> bool:
+    return re.compile(rf"</{name}\s*>", re.I).search(page, at) is not None
+
+
+def furniture_name(attributes: str) -> tuple[str, bool]:
+    """The kind of furniture an element's class, id or role names, and whether a whole name says so; ``""`` if none does."""
+    partly = ""
+    for values in _ATTRIBUTE.findall(attributes):
+        for name in "".join(values).split():
+            found = _NAME.search(name)
+            if found and found.group() == name:
+                return name.lower(), True
+            if found and not _STATE.search(name):
+                partly = partly or found.group().lower()
+    return partly, False
+
+
+def furniture(page: str, tags: list[re.Match]) -> dict[int, str]:
+    """Tags that open page furniture, by place in ``tags``, with the kind named or ``""`` if the element itself is of that kind.
+
+    An element that never ends is none.  Nor is one around the main article;
+    and a name with further parts counts only on an element with less than half of the page's text.
+    """
+    written = [0]
+    at = 0
+    for tag in tags:
+        written.append(written[-1] + len("".join(page[at:tag.start()].split())))
+        at = tag.end()
+    total = written[-1] + len("".join(page[at:].split()))
+    named: dict[int, tuple[str, bool]] = {}
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for i, tag in enumerate(tags):
+        name = (tag.group(2) or "").lower()
+        if not name or name in _INLINE or name in _UNNAMED:
+            continue
+        if tag.group(1):
+            if opened.get(name):
+                ends[opened[name].pop()] = i
+            continue
+        opened.setdefault(name, []).append(i)
+        if found := furniture_name(tag.group(3)):
+            named[i] = found
+    size = lambda i: written[ends[i] + 1] - written[i + 1] if i in ends else total - written[i + 1]
+    kept = lambda i: not named[i][0] or not named[i][1] and size(i) * 2 > total
+    articles = [i for i in named if tags[i].group(2).lower() in _MARKED and kept(i)]
+    main = max(articles, key=size, default=-1)
+    out = {}
+    for i, (kind, _) in named.items():
+        name = tags[i].group(2).lower()
+        around = i <= main and (i not in ends or ends[i] > main)
+        if i in ends or name in _MARKED:
+            if kind and not kept(i) and not around:
+                out[i] = kind
+            elif name in _FURNITURE and not around:
+                out[i] = ""
+    return out
+
+
 def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Lines of a page, their text lengths, the lengths without links, whether they are in a marked article, and the headlines.
 
@@ -91,7 +160,9 @@ def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarra
         parts.clear()
         linked = 0
 
-    for tag in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    left_out = furniture(page, tags)
+    for number, tag in enumerate(tags):
         add(page[at:tag.start()])
         at = tag.end()
         closing, name = tag.group(1), (tag.group(2) or "").lower()
@@ -106,18 +177,12 @@ def page_lines(page: str, gap: int = WINDOW_LINES) -> tuple[list[str], np.ndarra
                 skipped = ""
         elif name == "a":
             in_link = not closing
+        elif number in left_out or name == "header" and not closing and not inside and _closes(page, name, at):
+            skipped, depth = name, 1
+            if not inside and (name.startswith(_BETWEEN) or left_out.get(number, "").startswith(_BETWEEN)):
+                leave_gap()
         elif name in _MARKED:
-            if not closing and _NAMED.search(tag.group(3)):
-                skipped, depth = name, 1
-            else:
-                inside = max(0, inside + (-1 if closing else 1))
-        elif not closing:
-            named = name not in _INLINE and name not in ("body", "html", "br", "hr", "input") and _NAMED.search(tag.group(3))
-            if ((named or name in _FURNITURE or name == "header" and not inside)
-                    and re.compile(rf"</{name}\s*>", re.I).search(page, at)):
-                skipped, depth = name, 1
-                if not inside and (name.startswith(_BETWEEN) or named and named.group(1).lower().startswith(_BETWEEN)):
-                    leave_gap()
+            inside = max(0, inside + (-1 if closing else 1))
     add(page[at:])
     close_line()
     sizes = np.array([len(line) for line in lines], np.int64)
@@ -144,6 +209,11 @@ def main_text(page: str, window: int = WINDOW_LINES, least_surge: int = LEAST_SU
     chosen = set(main)
     kept = [stretch for i, stretch in enumerate(stretches)
             if i in chosen or main[0] < i < main[-1] and marks[stretch[0]] == marks.any()]
+    if not marks.any():
+        # What closes a text behind a menu or an advert is prose: links and legal lines are not.
+        for start, end in stretches[main[-1] + 1:main[-1] + 2]:
+            if all(_SENTENCE.search(lines[i]) and not _LEGAL.search(lines[i]) and unlinked[i] for i in range(start, end) if lines[i]):
+                kept.append((start, end))
     if main[0] and not any(at >= kept[0][0] for at in headlines):
         start, end = stretches[main[0] - 1]
         kept = [(at, end) for at in headlines if start <= at < end][-1:] + kept

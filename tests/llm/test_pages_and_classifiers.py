@@ -37,6 +37,17 @@ LINKS = "<ul>" + "<li><a href=x>Elsewhere</a></li>" * 5 + "</ul>"
     ("<p>Our slogan</p><article><p>A short note.</p><nav><a href=x>Part</a></nav><p>End.</p></article>", "A short note.\nEnd."),
     ("<article>" + f"<p>{LONG}</p>" * 6 + f"</article><p>{LONG}</p>", "\n".join([LONG] * 6)),
     ("<div class=menu>Home</div><div><h1>Title</h1></div><div><p>A short note.</p></div>", "Title\nA short note."),
+    # Wrappers whose names only mention furniture, or that hold the article whatever their name.
+    (f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class=sidebar>Other</div></div>", LONG),
+    (f"<div id=content class='with-sidebar'><p>{LONG}</p></div>", LONG),
+    (f"<article class='post comments-open'><p>{LONG}</p><div class='comments-list'><p>me too</p></div></article>", LONG),
+    (f"<main class='page no-sidebar'><p>{LONG}</p></main>", LONG),
+    (f"<div class='menu-page'><p>{LONG}</p></div>", LONG),
+    (f"<div class='sidebar'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='main-menu'><p>Home</p></div><p>{LONG}</p><div class='site-footer'><p>Our firm is great.</p></div>", LONG),
+    # A short closing paragraph behind a menu belongs to the text, a legal line does not.
+    (f"<p>{LONG}</p><nav><a href=x>Part</a></nav><p>That is all.</p>", f"{LONG}\nThat is all."),
+    (f"<p>{LONG}</p>{LINKS}<p>That is all.</p>{LINKS}<p>Copyright by us.</p>", f"{LONG}\nThat is all."),
 ])
 def test_main_text(page, expected):
     assert main_text(page or "") == expected
