@@ -4,7 +4,8 @@ Plain identifiers -- e-mail and IP addresses, card and phone numbers -- are
 found in the text as it stands.  A text that looks disguised is also sent
 through a chain of transducers: look-alike characters become plain ones,
 spelled-out digits become digits, and "(at)" and "dot" become the signs they
-stand for.  Every transducer keeps, for each character it puts out, the span
+stand for.  A bare "at" counts only before a domain whose dot is disguised too,
+or behind a word such as "write" or "e-mail".  Every transducer keeps, for each character it puts out, the span
 of source characters it came from, so an identifier found in the plain form is
 reported at its place in the source.
 
@@ -17,6 +18,7 @@ results.  An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +44,8 @@ LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "ο": "o", "α": "a", "ν": "v", "ρ": "p", "ι": "i", "κ": "k",
+    "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T",
+    "Υ": "Y", "Χ": "X",
     # Letters that a search without regard to case takes for i, s and k.
     "ı": "i", "İ": "I", "ſ": "s", "\u212a": "K",
     "\u2024": ".", "\u3002": ".", "\u2010": "-", "\u2011": "-", "\u2013": "-",
@@ -50,22 +54,47 @@ LOOKALIKES = {
 }
 # The full-width forms of the printable ASCII characters lie at a fixed distance from them.
 LOOKALIKES |= {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
+# Mathematical letters and digits, and the digits of Arabic, Persian and Hindi.
+LOOKALIKES |= {c: plain for c in map(chr, range(0x1D400, 0x1D800)) if (plain := unicodedata.normalize("NFKC", c)).isascii()}
+LOOKALIKES |= {chr(zero + i): str(i) for zero in (0x660, 0x6F0, 0x966) for i in range(10)}
 # Digits by name, in the order of their values.
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _DIGIT_NAME = f"(?:{'|'.join(DIGIT_NAMES)}|oh)"
 _SPELLED = re.compile(rf"\b{_DIGIT_NAME}(?:[ ,-]+(?:{_DIGIT_NAME}|[0-9]))*\b", re.I)
 _BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
-# A bare "at" counts before a domain, not before a number ("at 9.30") or a web address.
-_AT = re.compile(_BRACKETED.format("at") + r"|(?<=[A-Za-z0-9]) at (?!www\.|[0-9]+\.[0-9])"
-                 r"(?=[A-Za-z0-9-]+(?:\.| dot |\s*[\[({<]\s*dot))", re.I)
-_DOT = re.compile(_BRACKETED.format("dot") + r"|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
+_SEPARATED = r"(?<=[A-Za-z0-9])(?:_{0}_|\s*-{0}-\s*)(?=[A-Za-z0-9])"
+# Endings of addresses that a bare "at" or a loose dot may lead to; in front of other words they are ordinary prose.
+_ENDINGS = ("com org net edu gov mil int info biz io dev app eu uk de fr es nl it ch at be se no dk fi pl pt cz us ca mx br ar "
+            "au nz jp cn in kr za")
+_ENDING = rf"(?:{'|'.join(_ENDINGS.split())})(?![A-Za-z0-9_-])"
+_SPELLED_DOT = rf"(?:{_BRACKETED.format('dot')}|\s+dot\s+|_dot_|\s*-dot-\s*|\s+\.\s*)"
+_AT = re.compile(rf"{_BRACKETED.format('at')}|{_SEPARATED.format('at')}|(?<=[A-Za-z0-9])(?: at | @ ?|@ )(?=[A-Za-z0-9])", re.I)
+# What must follow a bare "at": a domain with a dot in disguise, or a plain domain after a word that announces an address.
+_SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:(?:\.|{_SPELLED_DOT})[A-Za-z0-9-]+)*?{_SPELLED_DOT}{_ENDING}", re.I)
+_PLAIN_DOMAIN = re.compile(rf"(?!www\.)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*?\.{_ENDING}(?!\.[A-Za-z0-9])", re.I)
+_ANNOUNCED = re.compile(r"\b(?:e-?mail|mail|write|contact|reach|address|send|reply)\b[^\n.!?]{0,40}$", re.I)
+_DOT = re.compile(rf"{_BRACKETED.format('dot')}|{_SEPARATED.format('dot')}|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])"
+                  rf"|(?<=[A-Za-z0-9]) \. ?(?={_ENDING})", re.I)
 
 # Whether a text can hold plain or disguised identifiers at all; both are searched by Arrow, a batch at a time.
 # The second one must match wherever a transducer can reveal something; Arrow's \s and \b know ASCII only, so it has neither.
 _PLAIN_HINT = r"[@0-9]"
 _DISGUISE_HINT = (rf"[{''.join(re.escape(c) for c in LOOKALIKES)}]|(?i:[\[({{<][^a-z0-9]*(?:at|dot)[^a-z0-9]*[\])}}>]"
-                  rf"| dot | at [a-z0-9-]+\.[a-z0-9-]|{_DIGIT_NAME}(?:[ ,-]+(?:{_DIGIT_NAME}|[0-9])){{2}})")
+                  rf"| dot |[_-](?:at|dot)[_-]| @|@ | at [a-z0-9-]+\.[a-z0-9-]"
+                  rf"|{_DIGIT_NAME}(?:[ ,-]+(?:{_DIGIT_NAME}|[0-9])){{2}})")
+
+
+def _is_at_sign(found: re.Match) -> bool:
+    """Whether what looks like a disguised at sign leads to a domain; in brackets it always counts."""
+    if found.group().strip()[0] in "[({<":
+        return True
+    text, end = found.string, found.end()
+    if _SPELLED_DOMAIN.match(text, end):
+        return True
+    if not _PLAIN_DOMAIN.match(text, end):
+        return False
+    return found.group() != " at " or _ANNOUNCED.search(text, max(0, found.start() - 80), found.start()) is not None
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -136,7 +165,7 @@ def undisguise(text: str) -> Traced:
         traced = traced.rewrite([
             (*m.span(), _digits_of(m.group()) if new is None else new) for m in pattern.finditer(traced.text)
             # One or two numbers by name are ordinary words.
-            if new or len(re.findall(r"[A-Za-z]+|[0-9]", m.group())) > 2])
+            if new == "@" and _is_at_sign(m) or new == "." or new is None and len(re.findall(r"[A-Za-z]+|[0-9]", m.group())) > 2])
     return traced
 
 

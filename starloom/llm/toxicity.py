@@ -7,8 +7,9 @@ that pair of terms, so an insult can count for more next to a mention of a
 group than either does alone, without a parameter for every pair.
 
 The model is trained by stochastic gradient descent on a bounded sample of
-labelled documents and keeps only terms whose presence differs between the
-classes; it is small and travels to the tasks that score all documents.
+labelled documents.  It keeps terms whose presence differs between the classes,
+and pairs of terms that tell more together than apart, even if neither does
+alone; it is small and travels to the tasks that score all documents.
 
 Odd input: a NULL or empty text has no terms and gets the score of the bias.
 Without labelled documents of both classes every score is the share of toxic
@@ -32,6 +33,8 @@ from starloom.sources.tables import table_path
 # Labelled documents that the model is fitted on, at most, for each class.
 TRAINING_PER_CLASS = 2000
 MOST_TERMS = 20_000
+# Terms of the sample, by frequency, that are examined in pairs.
+PAIRED_TERMS = 4000
 FACTORS = 8
 EPOCHS = 20
 FOLDS, HELD_OUT_FOLD = 5, 0
@@ -104,10 +107,38 @@ def telling_terms(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, mos
     return np.sort(known[telling[np.argsort(-strength[telling])[:most]]])
 
 
+def telling_pairs(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
+    """Terms of pairs whose joint presence depends on the label more than either term's own, sorted.
+
+    Examined are the ``most`` terms that stand in the most documents, but in no more than nine in ten.
+    """
+    known, places = np.unique(terms, return_inverse=True)
+    found = np.bincount(places, minlength=len(known))
+    common = np.flatnonzero((found >= 10) & (found * 10 <= len(labels) * 9))
+    common = common[np.argsort(-found[common], kind="stable")[:most]]
+    column = np.full(len(known), -1)
+    column[common] = np.arange(len(common))
+    inside = column[places] >= 0
+    present = np.zeros((len(labels), len(common)), np.float32)
+    present[owners[inside], column[places[inside]]] = 1
+    together, toxic = present.T @ present, present[labels == 1].T @ present[labels == 1]
+    alone = np.diag(toxic) / np.maximum(np.diag(together), 1)
+    telling = np.zeros(len(common), bool)
+    for bound, sign in ((np.maximum, 1), (np.minimum, -1)):
+        # What the pair's documents would hold if the more telling term alone decided.
+        rate = np.clip(bound(alone[:, None], alone[None, :]), 0.02, 0.98)
+        excess = sign * (toxic - together * rate)
+        # Chance alone exceeds 40 for one pair in 4 billion.
+        strong = (excess > 0) & (together >= 10) & (excess ** 2 > 40 * together * rate * (1 - rate))
+        np.fill_diagonal(strong, False)
+        telling |= strong.any(axis=1)
+    return np.sort(known[common[telling]])
+
+
 def train(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, toxic_share: float, most_terms: int = MOST_TERMS,
           factors: int = FACTORS, epochs: int = EPOCHS) -> FactorizationMachine:
     """Fit by AdaGrad on one document at a time; ``labels`` weigh as the classes' true shares."""
-    vocabulary = telling_terms(owners, terms, labels, most_terms)
+    vocabulary = np.union1d(telling_terms(owners, terms, labels, most_terms), telling_pairs(owners, terms, labels, PAIRED_TERMS))
     rng = np.random.default_rng(7)
     weights = np.zeros(len(vocabulary))
     vectors = rng.normal(0, 0.01, (len(vocabulary), factors))

@@ -207,10 +207,45 @@ DISGUISED = [
     ("ｊane＠example.com", ["ｊane＠example.com"], "[EMAIL]"),
     ("ring +five 5 five 0 one 2 three 4 now", ["+five 5 five 0 one 2 three 4"], "ring [PHONE] now"),
     ("ring +fıve fıve five oh one two ſix four", ["+fıve fıve five oh one two ſix four"], "ring [PHONE]"),
+    # Other scripts' letters and digits, and signs between lines and spaces.
+    ("MARY@\u0395XAMPLE.COM", ["MARY@\u0395XAMPLE.COM"], "[EMAIL]"),
+    ("jane@\U0001d41example.com", ["jane@\U0001d41example.com"], "[EMAIL]"),
+    ("ring +\u0664\u0669 30 1234567", ["+\u0664\u0669 30 1234567"], "ring [PHONE]"),
+    ("jane_at_example_dot_com", ["jane_at_example_dot_com"], "[EMAIL]"),
+    ("jane -at- example -dot- com", ["jane -at- example -dot- com"], "[EMAIL]"),
+    ("jane @ example . com", ["jane @ example . com"], "[EMAIL]"),
+    # Ordinary prose.
+    ("worked at booking.com", [], "worked at booking.com"),
+    ("me at node.js", [], "me at node.js"),
+    ("look at one.two three", [], "look at one.two three"),
+    ("it at home dot the end", [], "it at home dot the end"),
     ("opens at 9.30, see us at www.example.com", [], "opens at 9.30, see us at www.example.com"),
 ]
 
 
+def test_plain_spans_equal_the_stated_patterns():
+    """Random made-up texts of signs and digits, searched by simple patterns and checked by hand-written rules."""
+    rng = np.random.default_rng(17)
+    digits = lambda t: re.sub("[^0-9]", "", t)
+
+    def luhn(number):
+        doubled = [int(d) * (2 if i % 2 else 1) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(digits(t)) <= 15),
+    }
+    for signs in ("ab1.@-_ ", "0123456789 -", "12.5 ", "+123 ().-", "a@.+12 -٣é\n"):
+        for _ in range(1500):
+            text = "".join(rng.choice(list(signs), rng.integers(1, 60)))
+            expected = {kind: [m.span() for m in re.finditer(pattern, text) if passes(m.group())]
+                        for kind, (pattern, passes) in rules.items()}
+            assert personal_data.plain_spans(text) == expected, text
+
+
 def test_disguised_identifiers_are_reported_and_masked(spark):
     table = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(DISGUISED)], "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm import quality_classifier, toxicity
@@ -99,3 +103,32 @@ def test_without_both_classes_scores_are_the_labels_share(scored, module):
     model = module.fit(documents, labels.where("toxic = 0").selectExpr("doc_id", "toxic as label"))
     assert all(r.score < 1e-6 for r in module.score_documents(documents, model).collect())
     assert module.score_documents(documents.where("false"), model).isEmpty()
+
+
+def test_toxicity_learns_pairs_that_neither_word_gives_away(spark):
+    """Made-up documents, toxic if they hold both of two words or neither."""
+    rng = np.random.default_rng(21)
+    pool = ["".join(rng.choice(list("abcdefgh"), 3)) for _ in range(200)]
+    rows, labels = [], []
+    for i in range(1600):
+        first, second = rng.integers(0, 2, 2)
+        rows.append((i, " ".join([*rng.choice(pool, 12), *["zonk"] * first, *["blip"] * second])))
+        labels.append((i, int(first == second)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(documents, spark.createDataFrame(labels[:1200], "doc_id long, label int"))
+    texts = pa.array([text for _, text in rows[1200:]])
+    truth = np.array([label for _, label in labels[1200:]])
+    accuracy = lambda m: np.mean((m.score(texts) >= 0.5) == truth)
+    assert accuracy(model) > 0.95
+    # Weights of single words get three in four of these right at best.
+    assert accuracy(replace(model, vectors=np.zeros_like(model.vectors))) < 0.85
+
+
+def test_logits_equal_the_sum_over_all_pairs():
+    rng = np.random.default_rng(2)
+    model = toxicity.FactorizationMachine(np.arange(30), 0.3, rng.normal(size=30), rng.normal(size=(30, 4)))
+    documents = [rng.choice(30, size, replace=False) for size in (0, 1, 2, 9, 30)]
+    owners = np.repeat(np.arange(5), [len(d) for d in documents])
+    expected = [0.3 + sum(model.weights[i] for i in d) + sum(model.vectors[i] @ model.vectors[j] for i, j in combinations(d, 2))
+                for d in documents]
+    assert model.logits(owners, np.concatenate(documents).astype(int), 5) == pytest.approx(expected)
