@@ -41,6 +41,13 @@ def test_merging_needs_no_library(spark):
         vocabulary = sentence_pieces.PieceVocabulary(file.read())
     for text in odd_texts():
         assert vocabulary.encode(text or "") == vocabulary.library.encode(text or "")
+        for word in (text or "").split():
+            assert vocabulary.merged(word) == vocabulary._merged_long(word)
+    vocabulary.check()
+    vocabulary.words["▁wrong"] = [5]
+    vocabulary.unchecked = ["▁wrong"]
+    with pytest.raises(ValueError, match="differ"):
+        vocabulary.check()
 
 
 def test_digests_of_documents(spark, tiny_dir):
