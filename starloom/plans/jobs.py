@@ -10,6 +10,7 @@ the shared folder (``spark.checkpoint.dir``) and reuse it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from starloom.session import new_work_dir
 from starloom.sources import layout
 from starloom.sources.tables import POSTING_ATTRIBUTES, SOURCE_SCHEMAS, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
+from starloom.sources.warehouse import load_table
 from starloom.streaming import company_upsert as stream_companies
 from starloom.streaming import bridge_load, daily_volume, fact_load, feeds
 
@@ -52,7 +54,13 @@ def lookup_star(spark: SparkSession, source_dir: str, repaired: bool = False) ->
     label = f"lookups-{'repaired' if repaired else 'loaded'}"
     star = recall(spark, source_dir, label)
     if star is None:
-        star = lookups.publish_lookup_layout((repaired_star if repaired else loaded_star)(spark, source_dir))
+        base = (recall(spark, source_dir, "repaired") if repaired else None) or loaded_star(spark, source_dir)
+        if repaired and audit.ORIGINAL_FLAG not in base.fact.columns:
+            # The repaired rows go straight into the layout; the audit's reports are not needed for it.
+            surplus = load_table(audit.surplus_keys(base), new_work_dir(spark, "surplus-keys"))
+            tables = dict(zip((MODEL.fact.table, MODEL.bridge.table), audit.repair_tables(base, surplus)))
+            base = replace(base, tables=base.tables | tables)
+        star = lookups.publish_lookup_layout(base)
         remember(spark, source_dir, label, star)
     return star
 

@@ -45,16 +45,21 @@ def publish_lookup_layout(star: Star) -> Star:
     return open_warehouse(spark, root, star.model, schemas)
 
 
-def _lookup_sizes(df: DataFrame, table: str, column: str) -> DataFrame:
-    rows = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.agg(F.count(column).alias("members"), F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-                    F.coalesce(F.max("rows"), F.lit(0)).alias("largest_lookup")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "members", "row_count", "largest_lookup")
+def _lookup_sizes(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """The report's rows for one table, which is scanned once for all of its keys."""
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key")) for c in columns]))
+    sizes = df.select(keys.alias("k")).groupBy("k.column_name", "k.key").agg(F.count(F.lit(1)).alias("rows"))
+    found = sizes.groupBy("column_name").agg(
+        F.count("key").alias("members"), F.sum("rows").alias("row_count"), F.max("rows").alias("largest_lookup"))
+    # A key of an empty table is listed too.
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(found, "column_name", "left").fillna(0).select(
+        F.lit(table).alias("table_name"), "column_name", "members", "row_count", "largest_lookup")
 
 
 def lookup_report(star: Star) -> DataFrame:
     """For every foreign key of fact and bridge: its members, the table's rows and the rows of its largest lookup."""
     model = star.model
-    keys = [(model.fact.table, fk.column) for fk in model.fact_foreign_keys]
-    keys += [(model.bridge.table, fk.column) for fk in model.bridge_foreign_keys]
-    return union_all([_lookup_sizes(star[table], table, column) for table, column in keys])
+    return union_all([
+        _lookup_sizes(star.fact, model.fact.table, [fk.column for fk in model.fact_foreign_keys]),
+        _lookup_sizes(star.bridge, model.bridge.table, [fk.column for fk in model.bridge_foreign_keys])])
