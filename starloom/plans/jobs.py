@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of raw tables.
 
 Each job takes a session and the folder holding the raw tables
-(``job_postings``, ``companies``, ``skills``, ``job_skills`` and
-``company_updates``, one ``<table>.parquet`` each) and returns a DataFrame.
+(``job_postings``, ``companies``, ``skills``, ``job_skills``,
+``skill_link_feed`` and ``company_updates``, one ``<table>.parquet`` each) and returns a DataFrame.
 Jobs that read the warehouse build and publish it once per application under
 the shared folder (``spark.checkpoint.dir``) and reuse it.
 """
