@@ -72,3 +72,31 @@ def anomaly_directions(anomalies: DataFrame) -> DataFrame:
     """Anomalous days counted by direction: ``'+'`` up, ``'-'`` down."""
     direction = F.when(F.col("diff_vs_prv_day") > 0, F.lit("+")).otherwise(F.lit("-"))
     return anomalies.groupBy(direction.alias("up_down_vs_prv_day")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def volume_episodes(daily: DataFrame, high: float = 1.5, low: float = 0.5, weeks: int = 4, exclude=()) -> DataFrame:
+    """Longest runs of days with far more or far fewer postings than usual on their weekdays.
+
+    ``daily`` has one row for every day.  Usual is the median of the same
+    weekday in the ``weeks`` before and after, as far as ``daily`` reaches, so
+    a weekly rhythm raises no alarm.  ``exclude`` days are never high or low.
+    Its windows run over one row per day, bounded by the calendar.
+    """
+    by_day = Window.orderBy("date_posted")
+    around = [side("postings", 7 * week).over(by_day) for week in range(1, weeks + 1) for side in (F.lag, F.lead)]
+    days = daily.select("date_posted", "postings", F.array_sort(F.array_compact(F.array(*around))).alias("usual"))
+    count = F.size("usual")
+    middle = [F.get("usual", F.floor((count - odd) / 2).cast("int")) for odd in (1, 0)]
+    judged = days.withColumn("expected", (middle[0] + middle[1]) / 2)
+    direction = F.when(F.col("postings") > high * F.col("expected"), "+").when(
+        F.col("postings") < low * F.col("expected"), "-")
+    odd_days = judged.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    if exclude:
+        odd_days = odd_days.where(~F.col("date_posted").isin(*[F.lit(d) for d in exclude]))
+    # Consecutive days of one direction keep the same distance from their number.
+    place = F.row_number().over(Window.partitionBy("direction").orderBy("date_posted"))
+    runs = odd_days.withColumn("run", F.date_sub("date_posted", place))
+    return runs.groupBy("direction", "run").agg(
+        F.min("date_posted").alias("first_date"), F.max("date_posted").alias("last_date"),
+        F.sum("postings").alias("postings"), F.sum("expected").alias("expected_postings")).select(
+        "first_date", "last_date", "direction", "postings", "expected_postings")

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import job_postings_model
-from starloom.operators import bridge_analysis, checks, completeness, dedup, facts, matching, profile, temporal
+from starloom.operators import (
+    bridge_analysis, checks, completeness, dedup, facts, matching, profile, similarity, temporal)
 from starloom.operators.facts import build_fact, fact_columns, lookup_date_key, lookup_keys
 from starloom.operators.keys import assign_dense_keys
 from starloom.operators.quantiles import exact_percentiles
-from starloom.plans import audit, company_feed, incremental, lookups, monthly_cycle
+from starloom.plans import audit, company_feed, compaction, daily_profiles, incremental, lookups, monthly_cycle
 from starloom.plans.star import Star, loaded_star, open_warehouse, recall, remember, star_row_counts
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, remove_folder
 from starloom.sources import layout
 from starloom.sources.tables import POSTING_ATTRIBUTES, SOURCE_SCHEMAS, read_source, read_sources
 from starloom.sources.warehouse import create_warehouse as declare_warehouse
@@ -638,6 +639,45 @@ def lookup_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookups.lookup_report(lookup_star(spark, source_dir, repaired=True))
 
 
+def compact_increments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily increments of fact and bridge merged into few files; what each posting month holds afterwards."""
+    star, increments = compaction.publish_by_arrival(
+        loaded_star(spark, source_dir), postings(spark, source_dir), new_work_dir(spark, "daily-increments"))
+    _, report = compaction.compact_star(star)
+    # Nobody else knows of this copy, so no reader of the small files is left.
+    remove_folder(spark, increments)
+    return report
+
+
+# ---------------------------------------------------------------- what exact checks and single days miss
+
+
+def reworded_reposts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original postings that advertise an earlier job of the same company and place under a similar title."""
+    star = repaired_star(spark, source_dir)
+    titles = star["job_title_dim"].select("job_title_key", similarity.word_set(F.col("job_title")).alias("words"))
+    rows = original_postings(star).select("job_key", "company_key", "location_key", "job_title_key").join(
+        titles, "job_title_key")
+    found = similarity.most_similar_earlier(rows, ["company_key", "location_key"], "job_key")
+    return found.select("job_key", F.col("earlier").alias("earlier_job_key"), "similarity")
+
+
+def volume_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spells of days when collection failed or caught up, judged by each weekday's usual volume."""
+    cal = MODEL.calendar
+    return temporal.volume_episodes(daily_change(spark, source_dir), exclude=(cal.start, cal.end))
+
+
+def period_profiles(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """The posting feed's columns profiled for every month, quarter and year of arrival.
+
+    Given the ``store`` of an earlier run, it reads only days that have no summary yet.
+    """
+    store = store or new_work_dir(spark, "daily-profiles")
+    daily_profiles.add_days(postings(spark, source_dir), store)
+    return daily_profiles.period_profiles(spark, store)
+
+
 # ---------------------------------------------------------------- further questions of the star
 
 
