@@ -15,6 +15,9 @@ gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +36,23 @@ CHARACTERS_PER_SYMBOL = 20
 SHOUTED_ENDS = r"[!?]{2,}"
 SEPARATORS = r"[|»›•·>]"
 SENTENCE_END = r"[.!?:;…。][\"'”’»)\]]*\s*$"
-# Phrases of web page furniture and notices, matched in lower-case lines.
+# A menu often has one entry per line: so many short lines in a row, none of which ends like a sentence.
+MENU_LINES = 3
+MENU_ENTRY_WORDS = 3
+MENU_ENTRY_CHARACTERS = 40
+# Phrases of web page furniture and notices in English, French, German and Spanish, matched in lower-case lines.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "we use cookies",
     "accept cookies", "enable javascript", "click here", "read more", "sign up", "log in", "subscribe to our",
     "follow us on", "share this", "lorem ipsum",
+    "tous droits réservés", "conditions d'utilisation", "mentions légales", "politique de confidentialité",
+    "nous utilisons des cookies", "accepter les cookies", "activer javascript", "cliquez ici", "lire la suite",
+    "se connecter", "abonnez-vous", "suivez-nous",
+    "alle rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung", "wir verwenden cookies",
+    "cookies akzeptieren", "javascript aktivieren", "hier klicken", "weiterlesen", "jetzt anmelden",
+    "newsletter abonnieren", "folgen sie uns",
+    "todos los derechos reservados", "condiciones de uso", "aviso legal", "política de privacidad", "usamos cookies",
+    "utilizamos cookies", "aceptar cookies", "haga clic aquí", "leer más", "iniciar sesión", "suscríbete", "síguenos en",
 )
 
 
@@ -58,10 +73,23 @@ def _good_line(line: Column) -> Column:
     menu = (_count(line, SEPARATORS) >= 3) & ~line.rlike(SENTENCE_END)
     marked = line.rlike(f"[{SYMBOLS}]|{SHOUTED_ENDS}|{SEPARATORS}")
     # Boilerplate fills a line; a long paragraph that mentions a phrase is prose.
-    furniture = (length < 200) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE)})")
+    furniture = (length < 200) & F.lower(line).rlike(rf"\b(?:{'|'.join(BOILERPLATE)})")
     return ~furniture & (~marked | ~(littered | shouted | menu))
 
 
+def _menu_entry(line: Column) -> Column:
+    """Whether a line could be an entry of a menu: a few words and no end of a sentence."""
+    too_long = rf"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{MENU_ENTRY_WORDS}}}[^\x20\x09-\x0D]"
+    return (F.length(line) <= MENU_ENTRY_CHARACTERS) & ~line.rlike(too_long) & ~line.rlike(SENTENCE_END)
+
+
+def _in_menu(entries: str, at: Column) -> Column:
+    """Whether line ``at`` is part of ``MENU_LINES`` possible entries in a row."""
+    entry = lambda step: F.coalesce(F.get(F.col(entries), at + step), F.lit(False))
+    rows = [reduce(and_, [entry(first + i) for i in range(MENU_LINES)]) for first in range(1 - MENU_LINES, 1)]
+    return entry(0) & reduce(or_, rows)
+
+
 def _with_run_hashes(rows: DataFrame) -> DataFrame:
     """Add ``windows``: a hash of every run of five words, from pairs, then pairs of pairs, then one more word."""
     ahead = lambda hashes, step: lambda x, i: F.xxhash64(x, F.get(F.col(hashes), i + step))
@@ -100,7 +128,8 @@ def apply_line_rules(documents: DataFrame, text_column: str = "text") -> DataFra
     rows = rows.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(F.transform(
             "windows", lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))))
-    rows = rows.withColumn("good", F.filter("worded", _good_line))
+    rows = rows.withColumn("entries", F.transform("worded", _menu_entry))
+    rows = rows.withColumn("good", F.filter("worded", lambda x, i: _good_line(x) & ~_in_menu("entries", i)))
     kept_chars, all_chars = F.length(F.array_join("good", "")), F.length(F.array_join("worded", ""))
     measured = rows.select(
         "row", F.array_join("good", "\n").alias("cleaned"),

@@ -105,6 +105,18 @@ def test_quality_measures_match_brute_force(documents, rows):
         assert not (r.kept and r.base_failed)
 
 
+def test_menus_line_by_line_and_notices_in_four_languages_are_removed(spark):
+    prose = "This is a line of ordinary prose that says something, and it goes on until there is enough of it to keep the text."
+    more = "Behind the gap the same author adds another thought, which is long enough to count as a paragraph of its own."
+    verse = "Home again\nAnd glad of it.\nAbout time"
+    furniture = ["Home\nAbout us\nContact", "Home\nNews\nOur team\n\nJobs\nContact", "Tous droits réservés 2023", "LIRE LA SUITE",
+                 "Alle Rechte vorbehalten", "Unsere DATENSCHUTZERKLÄRUNG", "Política de privacidad", "SÍGUENOS EN la red"]
+    rows = [(i, f"{prose}\n{part}\n{more}") for i, part in enumerate([verse, *furniture])]
+    kept = quality_rules.good_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: rows[0][1]} | {
+        i: f"{prose}\n{more}" for i in range(1, len(rows))}
+
+
 def test_lines_that_are_not_prose_are_removed(spark):
     first, second = "This is a line of ordinary prose that says something.", "Another one follows it and says the rest in full."
     text = "\n".join(["Home | News | Sport | About", first, "We use cookies", second, "@@ $$$ ### %%%"])
