@@ -16,6 +16,7 @@ gives an empty result.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,12 @@ def _symbols(text: Column) -> Column:
     return F.when(text.rlike(f"[{SYMBOLS}]"), F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))).otherwise(0)
 
 
+def _any_phrase(phrases: tuple[str, ...]) -> str:
+    """A pattern for any of the phrases at the start of a word; those with the same first letter are tried together."""
+    groups = groupby(sorted(phrases), key=lambda phrase: phrase[0])
+    return r"\b(?:" + "|".join(f"{first}(?:{'|'.join(p[1:] for p in same)})" for first, same in groups) + ")"
+
+
 def _good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
     length = F.length(line)
@@ -73,7 +80,7 @@ def _good_line(line: Column) -> Column:
     menu = (_count(line, SEPARATORS) >= 3) & ~line.rlike(SENTENCE_END)
     marked = line.rlike(f"[{SYMBOLS}]|{SHOUTED_ENDS}|{SEPARATORS}")
     # Boilerplate fills a line; a long paragraph that mentions a phrase is prose.
-    furniture = (length < 200) & F.lower(line).rlike(rf"\b(?:{'|'.join(BOILERPLATE)})")
+    furniture = (length < 200) & F.lower(line).rlike(_any_phrase(BOILERPLATE))
     return ~furniture & (~marked | ~(littered | shouted | menu))
 
 
