@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 from starloom.sources.warehouse import is_published, published_tables
 
 BATCH_MARK = "_batch"
+# Each batch has costs of its own, so its size follows from the data and not from how many files deliver it.
+BATCH_BYTES = 512 << 20
 
 
 def feed_location(source_dir: str, table: str) -> str:
@@ -20,14 +22,15 @@ def feed_location(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def read_feed(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files arriving at ``location``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(location)
-    )
+def read_feed(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int = 1,
+              bytes_per_batch: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files arriving at ``location``, oldest first.
+
+    With ``bytes_per_batch`` a batch takes as many waiting files as fit in that
+    size (at least one), whatever their number.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(location)
 
 
 def last_published_batch(spark: SparkSession, root: str) -> int:

@@ -184,3 +184,17 @@ def test_loads_after_a_repair_keep_removed_postings_out(spark, tiny_dir):
     with pytest.raises(ContractViolation):
         incremental.append_increment(after, sources, broken)
     assert open_warehouse(spark, root).fact.count() == len(facts)
+
+
+def test_many_small_files_are_one_batch(spark, tiny_dir, tmp_path):
+    landing = tmp_path / "feed" / "job_postings.parquet"
+    pieces = split_feed(tiny_dir, "job_postings", "ingested_at", 6, landing)
+    deliver(pieces, landing, range(6))
+    location = feeds.feed_location(str(tmp_path / "feed"), "job_postings")
+    published = {}
+    for size in (feeds.BATCH_BYTES, 1):
+        root = new_work_dir(spark, "test-stream-sizes")
+        feed = feeds.read_feed(spark, location, SOURCE_SCHEMAS["job_postings"], bytes_per_batch=size)
+        run(daily_volume.start_daily_volume_stream(spark, feed, root, new_work_dir(spark, "test-stream-sizes-ck")))
+        published[feeds.last_published_batch(spark, root)] = normal_rows(daily_volume.current_counts(spark, root).collect())
+    assert set(published) == {0, 5} and published[0] == published[5]
