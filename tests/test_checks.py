@@ -116,3 +116,28 @@ def test_each_identity_has_one_original(spark, tiny_dir):
     identity = list(MODEL.fact.identity)
     per_identity = fact.groupBy(*identity).agg(F.count_if(F.col("original_posting")).alias("originals"))
     assert per_identity.where(F.col("originals") != 1).count() == 0
+
+
+def test_keys_compared_as_bits(spark):
+    def keys(*values):
+        return spark.createDataFrame([(v,) for v in values], "k long")
+
+    def broken(df):
+        return df.first().broken > 0
+
+    assert not broken(checks.keys_repeat(keys(-64, -1, 0, 1, 63, 64, 2**40), "k"))
+    assert not broken(checks.keys_repeat(keys(), "k"))
+    assert all(broken(checks.keys_repeat(keys(*v), "k")) for v in ((5, 5), (5, 69, 5), (-1, -1, 3), (1, None)))
+    parents = keys(-1, 1, 63, 64)
+    assert not broken(checks.keys_missing(keys(1, 1, -1, 64), "k", parents, "k"))
+    assert all(broken(checks.keys_missing(keys(*v), "k", parents, "k")) for v in ((2,), (1, 65), (-2,), (1, None), (10**9,)))
+
+
+def test_a_broken_key_is_reported_with_its_rows(spark, star):
+    fact = star.fact.unionByName(star.fact.where("job_key = 1")).unionByName(
+        star.fact.where("job_key = 2").withColumn("company_key", F.lit(-5).cast("long")).withColumn(
+            "job_key", F.lit(10**12).cast("long")))
+    with pytest.raises(checks.ContractViolation) as raised:
+        checks.enforce_contract(star.tables | {MODEL.fact.table: fact}, MODEL, only={MODEL.fact.table})
+    said = str(raised.value)
+    assert "primary_key job_postings_fact.job_key: 2" in said and "foreign_key job_postings_fact.company_key: 1" in said
