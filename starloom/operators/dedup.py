@@ -18,9 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.common import count_rows, side_by_side
+from starloom.operators.keys import with_membership, write_key_set
 from starloom.operators.mutation import add_default_column, delete_by_keys, keep_by_keys, update_by_keys
 
 
+_HIT = "__hit"
+
+
+def _integers(df: DataFrame, column: str) -> bool:
+    return dict(df.dtypes)[column] in ("int", "bigint")
+
+
 def duplicate_groups(fact: DataFrame, identity: list[str], date: str | None = None,
                      count_name: str = "job_count") -> DataFrame:
     """Groups of more than one row equal in ``identity`` (and ``date`` when given)."""
@@ -92,7 +100,14 @@ def cascade_delete(fact: DataFrame, children: list[tuple[DataFrame, str]], surpl
     """Remove the ``surplus`` facts and every child row pointing at them.
 
     A removed fact's children are dropped, not moved to the surviving fact.
+    Integer keys are written as bits once, so that neither the fact nor its
+    children are shuffled.
     """
+    if _integers(surplus, key):
+        deleted = write_key_set(surplus, key)
+        kept, *rest = [with_membership(df, deleted, column, _HIT).where(~F.col(_HIT)).drop(_HIT)
+                       for df, column in [(fact, key), *children]]
+        return kept, rest
     kept = delete_by_keys(fact, surplus, key)
     return kept, [delete_by_keys(child, surplus.withColumnRenamed(key, col), col) for child, col in children]
 
@@ -104,8 +119,7 @@ def original_keys(fact: DataFrame, identity: list[str], date: str, key: str) ->
     (``date * 10^19 + key``) so that a hash aggregation finds the minimum;
     other types fall back to the minimum of a struct, which sorts.
     """
-    types = dict(fact.dtypes)
-    if types[date] in ("int", "bigint") and types[key] in ("int", "bigint"):
+    if _integers(fact, date) and _integers(fact, key):
         shift = F.lit(str(10 ** 19)).cast("decimal(38,0)")
         packed = (F.col(date).cast("decimal(38,0)") * shift + F.col(key)).cast("decimal(38,0)")
         return fact.groupBy(*identity).agg(F.min(packed).alias("__first")).select(
@@ -119,8 +133,12 @@ def flag_reposts(fact: DataFrame, identity: list[str], date: str, key: str,
     """Add ``flag``: true for the earliest row of each identity, false for the others.
 
     As a table change: add the column defaulting to false, then set it to true
-    on the original rows' keys.
+    on the original rows' keys.  Integer keys are written as bits first, so
+    that the fact is not shuffled.
     """
+    if _integers(fact, key):
+        originals = write_key_set(original_keys(fact, identity, date, key), key)
+        return with_membership(fact, originals, key, flag)
     flagged = add_default_column(fact, flag, False)
     return update_by_keys(flagged, original_keys(fact, identity, date, key), key, {flag: F.lit(True)})
 

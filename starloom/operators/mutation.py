@@ -3,7 +3,9 @@
 Parquet files are immutable, so an ``UPDATE`` or ``DELETE`` becomes a join
 that produces the next version of the table, which is then written to a new
 folder and published (see :mod:`starloom.sources.warehouse`).  The key set is
-matched with one equi-join on the key column, never per row.
+matched with one equi-join on the key column, never per row.  Where a large
+share of a large table's integer keys is matched, a key set written as bits
+(see :func:`starloom.operators.keys.write_key_set`) saves shuffling the table.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.operators import checks, dedup, temporal
 from starloom.operators.common import count_rows, side_by_side, union_all
 from starloom.plans.star import Star
+from starloom.session import scratch_scope
 from starloom.sources.warehouse import publish, published_tables
 
 ORIGINAL_FLAG = "original_posting"
@@ -66,13 +67,14 @@ def audit_and_repair(star: Star) -> tuple[Star, DataFrame, DataFrame]:
     surplus_keys(star).write.parquet(surplus_path)
     surplus = spark.read.parquet(surplus_path)
 
-    fact, bridge = repair_tables(star, surplus)
     paths = {f.table: f"{folder}/{f.table}", model.bridge.table: f"{folder}/{model.bridge.table}"}
-    # The two repaired tables depend only on the written surplus keys: write them side by side.
-    writes = [(fact, paths[f.table]), (bridge, paths[model.bridge.table])]
-    with ThreadPoolExecutor(max_workers=2) as writers:
-        for done in [writers.submit(df.write.parquet, path) for df, path in writes]:
-            done.result()
+    with scratch_scope(spark):
+        fact, bridge = repair_tables(star, surplus)
+        # The two repaired tables depend only on written key sets: write them side by side.
+        writes = [(fact, paths[f.table]), (bridge, paths[model.bridge.table])]
+        with ThreadPoolExecutor(max_workers=2) as writers:
+            for done in [writers.submit(df.write.parquet, path) for df, path in writes]:
+                done.result()
     repaired = star.with_tables(paths)
     checks.enforce_contract(repaired.tables, model, only={f.table, model.bridge.table})
     # Later loads skip what was removed here, and go on from the same keys and progress.
