@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import percent_of
+from starloom.operators.keys import bit_of, key_words, word_of
 from starloom.operators.quantiles import exact_percentiles
 
 
@@ -32,6 +33,21 @@ def member_demand(bridge: DataFrame, facts: DataFrame, members: DataFrame, fact_
         member_key, *attributes, count_name).orderBy(F.desc(count_name), member_key)
 
 
+def attribute_demand(bridge: DataFrame, facts: DataFrame, members: DataFrame, fact_key: str, member_key: str,
+                     attribute: str, count_name: str = "postings") -> DataFrame:
+    """Facts linked to at least one member of each ``attribute`` value.
+
+    A fact counts once for a value however many of its members have it.  Fact
+    keys are compared as bits of 64-bit words, so a task holds and sends one
+    row for up to 64 facts of a value instead of one for each.
+    """
+    linked = bridge.select(fact_key, member_key).join(members.select(member_key, attribute), member_key)
+    words = linked.groupBy(attribute, word_of(fact_key).alias("word")).agg(F.bit_or(bit_of(fact_key)).alias("linked"))
+    both = words.join(key_words(facts, fact_key), "word").select(
+        attribute, F.bit_count(F.col("linked").bitwiseAND(F.col("bits"))).alias("n"))
+    return both.where(F.col("n") > 0).groupBy(attribute).agg(F.sum("n").cast("long").alias(count_name))
+
+
 def member_median(bridge: DataFrame, facts: DataFrame, members: DataFrame, fact_key: str, member_key: str,
                   measure: str, attributes: list[str], count_name: str, median_name: str) -> DataFrame:
     """Exact interpolated median of a fact measure over the facts linked to each member.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starloom.operators.bridge_analysis import attribute_demand
 from starloom.operators.dedup import cascade_delete, flag_reposts
 from starloom.operators.keys import with_membership, write_key_set
 
@@ -40,3 +42,16 @@ def test_repair_leaves_fact_and_links_where_they_lie(spark):
         assert sorted(r.k for r in kept_links.collect()) == sorted([*left, *left])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_each_fact_counts_once_for_an_attribute(spark):
+    pick = random.Random(3)
+    kinds = {m: "abc"[m % 3] if m else None for m in range(9)}
+    links = [(k, pick.randrange(11)) for k in range(500) for _ in range(3)]
+    facts = set(range(0, 500, 3))
+    expected = Counter(kind for kind in "abc" for k in facts if any(f == k and kinds.get(m) == kind for f, m in links))
+    expected[None] = len({f for f, m in links if m == 0 and f in facts})
+    df = attribute_demand(
+        spark.createDataFrame(links, "k long, m long"), spark.createDataFrame([(k,) for k in facts], "k long"),
+        spark.createDataFrame(list(kinds.items()), "m long, kind string"), "k", "m", "kind")
+    assert {r.kind: r.postings for r in df.collect()} == dict(expected)
