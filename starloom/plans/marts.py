@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.defaults import UNKNOWN
 from starloom.model import StarModel, job_postings_model
 from starloom.operators import sequences
+from starloom.operators.keys import lowest_key
 from starloom.plans import company_feed, jobs
 from starloom.plans.audit import ORIGINAL_FLAG
 from starloom.plans.star import build_warehouse, loaded_star
@@ -97,10 +98,14 @@ def vacancy_spells(spark: SparkSession, source_dir: str, gap_days: int = 30) ->
     """
     star = jobs.repaired_star(spark, source_dir)
     title = F.lower(F.trim(F.regexp_replace("job_title", r"(?U)\s+", " ")))
-    job = ["company_key", "job_country", "job_location", "title"]
+    # Numbers stand for titles and places, so that rows stay short while they are sorted.
+    titles = star["job_title_dim"].select("job_title_key", title.alias("title")).select(
+        "job_title_key", lowest_key("job_title_key", "title").alias("title"))
+    places = star["location_dim"].select(
+        "location_key", lowest_key("location_key", "job_country", "job_location").alias("place"))
+    job = ["company_key", "place", "title"]
     days = (
-        star.fact.join(star["job_title_dim"].select("job_title_key", title.alias("title")), "job_title_key")
-        .join(star["location_dim"].select("location_key", "job_country", "job_location"), "location_key")
+        star.fact.join(titles, "job_title_key").join(places, "location_key")
         .groupBy(*job, "date_key", "job_via_key").agg(F.min("job_key").alias("first_key"), F.count(F.lit(1)).alias("n"))
         .withColumn("day", day_of("date_key"))
     )
