@@ -17,12 +17,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.keys import (
+    packed_parts, with_block_value, with_packed_value, write_block_values, write_packed_values)
 from starloom.plans.star import Star, key_marks, open_warehouse
+from starloom.session import scratch_scope
 from starloom.sources.layout import month_of_date_key
 from starloom.sources.warehouse import as_list, publish, read_table
 
@@ -138,16 +142,22 @@ def compact_star(star: Star, file_bytes: int = FILE_BYTES) -> tuple[Star, DataFr
     spark, f, b = star.fact.sparkSession, star.model.fact, star.model.bridge
     folder = f"{star.root.rstrip('/')}/compacted/{uuid.uuid4().hex}"
     month = month_of_date_key(f.date_key)
-    months = star.fact.select(F.col(f.key).alias(b.fact_key), month.alias(MONTH))
+
+    @cache
+    def months() -> tuple[DataFrame, DataFrame]:
+        return write_block_values(star.fact.select(f.key, month.alias(MONTH)), f.key, MONTH)
+
     jobs = {f.table: (lambda rows: rows.withColumn(MONTH, month), f.key, [f.date_key, f.key]),
-            b.table: (lambda rows: rows.join(months, b.fact_key), b.fact_key, [b.fact_key, b.member_key])}
+            b.table: (lambda rows: with_block_value(rows, months(), b.fact_key, MONTH), b.fact_key,
+                      [b.fact_key, b.member_key])}
     changed, report = {}, []
-    for table, (with_month, key, order) in jobs.items():
-        folders, rewritten = _compact_table(spark, as_list(star.paths[table]), star[table].schema, with_month, key, order,
-                                            f"{folder}/{table}", file_bytes)
-        if rewritten:
-            changed[table] = folders
-            report += [(table, *row) for row in rewritten]
+    with scratch_scope(spark):
+        for table, (with_month, key, order) in jobs.items():
+            folders, rewritten = _compact_table(spark, as_list(star.paths[table]), star[table].schema, with_month, key,
+                                                order, f"{folder}/{table}", file_bytes)
+            if rewritten:
+                changed[table] = folders
+                report += [(table, *row) for row in rewritten]
     if changed:
         publish(spark, star.root, star.paths | changed, keep_marks=True)
         star = open_warehouse(spark, star.root, star.model, {name: df.schema for name, df in star.tables.items()})
@@ -164,14 +174,16 @@ def publish_by_arrival(star: Star, postings: DataFrame, root: str, job_id: str =
     """
     spark, f, b = star.fact.sparkSession, star.model.fact, star.model.bridge
     folder = f"{root.rstrip('/')}/increments/{uuid.uuid4().hex}"
-    arrived = postings.groupBy(F.col(job_id).alias(f.business_key)).agg(F.min(arrival).cast("date").alias(DAY))
-    days = star.fact.join(arrived, f.business_key)
-    tables = {f.table: days, b.table: star.bridge.join(
-        days.select(F.col(f.key).alias(b.fact_key), DAY), b.fact_key)}
-    paths = {}
-    for table, rows in tables.items():
-        # A busy day is split over several tasks, quiet days share one.
-        rows.select(*star[table].columns, DAY).hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{folder}/{table}")
+    arrived = postings.groupBy(F.col(job_id).alias(f.business_key)).agg(F.unix_date(F.min(arrival).cast("date")).alias(DAY))
+    keys, paths = {f.table: f.key, b.table: b.fact_key}, {}
+    with scratch_scope(spark):
+        days = write_packed_values(star.fact.select(f.business_key, f.key).join(arrived, f.business_key), f.key, DAY)
+        # Both tables lie in the order of posting days, so a task has few arrival days: rows are written from where they lie.
+        for part in packed_parts(days):
+            for table, key in keys.items():
+                rows = with_packed_value(star[table], key, part, DAY).withColumn(DAY, F.date_from_unix_date(DAY))
+                rows.write.mode("append").partitionBy(DAY).parquet(f"{folder}/{table}")
+    for table in keys:
         paths[table] = subfolders(spark, f"{folder}/{table}", DAY) or star.paths[table]
     marks = {name: f"{folder}/{value}" for name, value in key_marks(star.key_max).items()}
     publish(spark, root, star.paths | paths | marks)
